@@ -1,0 +1,19 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side is broadcast only when a count proves it small.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The frame with a broadcast hint when it has at most max_rows rows.
+
+    Larger frames are joined by a shuffle, where adaptive execution can still split
+    skewed keys.  The count runs on the (small) dimension side only.
+    """
+    n = dim.count()
+    return F.broadcast(dim) if n <= max_rows else dim
