@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlake.config import BRONZE_COLUMNS, REQUIRED_FIELDS
 from reviewlake.functions.parsing import ensure_date, flag_to_boolean
@@ -22,9 +21,11 @@ def add_lineage(df: DataFrame, source: str, clock: dt.datetime) -> DataFrame:
     The clock is taken once per run by the caller, so every row and every action of
     the run sees the same time.
     """
+    # when() without otherwise keeps both columns nullable, like every bronze column.
+    always = F.lit(True)
     return df.withColumns({
-        "ingestion_timestamp": F.lit(clock).cast("timestamp"),
-        "source_file": F.lit(source).cast("string"),
+        "ingestion_timestamp": F.when(always, F.lit(clock).cast("timestamp")),
+        "source_file": F.when(always, F.lit(source).cast("string")),
     })
 
 
@@ -148,5 +149,3 @@ def column_name_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
     rows = [(i + 1, a, b) for i, (a, b) in enumerate(zip(df.columns, renamed.columns))]
     return spark.createDataFrame(rows, "position int, original_name string, name string")
 
-
-EMPTY_TIMESTAMP = T.TimestampType()
