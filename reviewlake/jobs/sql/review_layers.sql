@@ -61,3 +61,55 @@ gold AS (
         WHERE review_body IS NOT NULL AND length(trim(review_body, ' ')) > 5 AND star_rating IS NOT NULL)
   WHERE r BETWEEN 1 AND 5
 )
+,
+gold_tokens AS (
+  SELECT review_id, sentiment_label, regexp_extract_all(lower(clean_text), '[\p{L}\p{N}_]{2,}') AS toks FROM gold
+),
+gold_terms AS (
+  SELECT review_id, 1 AS n, i - 1 AS position, toks[i] AS term FROM gold_tokens, range(1, len(toks) + 1) r(i)
+  UNION ALL
+  SELECT review_id, 2 AS n, i - 1 AS position, toks[i] || ' ' || toks[i + 1] AS term
+  FROM gold_tokens, range(1, len(toks)) r(i)
+),
+gold_doc_terms AS (
+  SELECT review_id, term, count(*) AS count FROM gold_terms GROUP BY review_id, term
+),
+gold_vocabulary AS (
+  SELECT term, sum(count) AS total_count, count(*) AS document_count,
+         ln((1 + (SELECT count(*) FROM gold)) / (1 + count(*))) + 1 AS idf
+  FROM gold_doc_terms GROUP BY term
+  ORDER BY total_count DESC, term ASC LIMIT 50000
+),
+gold_tfidf AS (
+  SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS weight
+  FROM (SELECT d.review_id, d.term, d.count * v.idf AS raw FROM gold_doc_terms d JOIN gold_vocabulary v USING (term))
+),
+naive_bayes AS (
+  SELECT a.alpha, g.sentiment_label, g.term,
+         ln((coalesce(s.s_kj, 0) + a.alpha) / (sum(coalesce(s.s_kj, 0)) OVER (PARTITION BY a.alpha, g.sentiment_label)
+            + a.alpha * (SELECT count(*) FROM gold_vocabulary))) AS log_likelihood,
+         p.log_prior
+  FROM (SELECT v.term, l.sentiment_label FROM gold_vocabulary v, (SELECT DISTINCT sentiment_label FROM gold) l) g
+  LEFT JOIN (SELECT t.term, gd.sentiment_label, sum(t.weight) AS s_kj
+             FROM gold_tfidf t JOIN gold gd USING (review_id) GROUP BY ALL) s USING (term, sentiment_label)
+  JOIN (SELECT sentiment_label, ln(count(*) / sum(count(*)) OVER ()) AS log_prior FROM gold GROUP BY ALL) p
+    USING (sentiment_label)
+  CROSS JOIN (SELECT DISTINCT param_value AS alpha FROM model_variants WHERE family = 'naive_bayes') a
+),
+naive_bayes_scores AS (
+  SELECT alpha, review_id, sentiment_label,
+         CASE WHEN neg >= neu AND neg >= pos THEN 'negative' WHEN neu >= pos THEN 'neutral' ELSE 'positive' END AS prediction
+  FROM (
+    SELECT a.alpha, gd.review_id, gd.sentiment_label,
+      coalesce((SELECT max(log_prior) FROM naive_bayes nb WHERE nb.alpha = a.alpha AND nb.sentiment_label = 'negative'), '-inf'::DOUBLE)
+        + coalesce(sum(t.weight * nb.log_likelihood) FILTER (WHERE nb.sentiment_label = 'negative'), 0) AS neg,
+      coalesce((SELECT max(log_prior) FROM naive_bayes nb WHERE nb.alpha = a.alpha AND nb.sentiment_label = 'neutral'), '-inf'::DOUBLE)
+        + coalesce(sum(t.weight * nb.log_likelihood) FILTER (WHERE nb.sentiment_label = 'neutral'), 0) AS neu,
+      coalesce((SELECT max(log_prior) FROM naive_bayes nb WHERE nb.alpha = a.alpha AND nb.sentiment_label = 'positive'), '-inf'::DOUBLE)
+        + coalesce(sum(t.weight * nb.log_likelihood) FILTER (WHERE nb.sentiment_label = 'positive'), 0) AS pos
+    FROM gold gd
+    CROSS JOIN (SELECT DISTINCT param_value AS alpha FROM model_variants WHERE family = 'naive_bayes') a
+    LEFT JOIN gold_tfidf t ON t.review_id = gd.review_id
+    LEFT JOIN naive_bayes nb ON nb.alpha = a.alpha AND nb.term = t.term
+    GROUP BY a.alpha, gd.review_id, gd.sentiment_label)
+)

@@ -21,11 +21,10 @@ def add_lineage(df: DataFrame, source: str, clock: dt.datetime) -> DataFrame:
     The clock is taken once per run by the caller, so every row and every action of
     the run sees the same time.
     """
-    # when() without otherwise keeps both columns nullable, like every bronze column.
-    always = F.lit(True)
+    # nullif(value, null) keeps both columns nullable, like every other bronze column.
     return df.withColumns({
-        "ingestion_timestamp": F.when(always, F.lit(clock).cast("timestamp")),
-        "source_file": F.when(always, F.lit(source).cast("string")),
+        "ingestion_timestamp": F.nullif(F.lit(clock).cast("timestamp"), F.lit(None).cast("timestamp")),
+        "source_file": F.nullif(F.lit(source).cast("string"), F.lit(None).cast("string")),
     })
 
 
