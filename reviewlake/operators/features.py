@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
@@ -94,9 +95,12 @@ def idf_column(n_rows, document_count):
 
 def fit_vocabulary(fit: DataFrame, max_features: int = MAX_FEATURES, key: str = "review_id",
                    text: str = "clean_text") -> DataFrame:
-    """(term, total_count, document_count, idf) of the chosen vocabulary over the fit rows."""
+    """(term, total_count, document_count, idf) of the chosen vocabulary over the fit rows.
+
+    The per-term statistics are persisted: choosing the cut reads them twice.
+    """
     n_rows = fit.count()
-    stats = term_statistics(document_term_counts(fit, key, text))
+    stats = term_statistics(document_term_counts(fit, key, text)).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = top_terms(stats, max_features)
     return vocab.withColumn("idf", idf_column(F.lit(float(n_rows)), F.col("document_count")))
 
@@ -139,7 +143,9 @@ def featurizer(terms: list[str], idf: list[float], text: str = "clean_text",
 def fit_featurizer(fit: DataFrame, max_features: int = MAX_FEATURES, key: str = "review_id",
                    text: str = "clean_text") -> PipelineModel:
     """Vocabulary and idf from the fit rows only, as a featuriser to apply to any rows."""
-    terms, idf = vocabulary_state(fit_vocabulary(fit, max_features, key, text))
+    vocab = fit_vocabulary(fit, max_features, key, text).persist(StorageLevel.MEMORY_AND_DISK)
+    terms, idf = vocabulary_state(vocab)
+    vocab.unpersist()
     return featurizer(terms, idf, text)
 
 

@@ -22,7 +22,6 @@ from reviewlake.plans.layers import bronze_from_lines, gold_from_silver, silver_
 from reviewlake.sources.landing import read_landing_tsv
 from reviewlake.sources.layers import (
     append_run_log,
-    layer_path,
     log_rows,
     new_run_id,
     read_layer,
@@ -90,12 +89,11 @@ def bronze_validation(spark: SparkSession, lake: Lake) -> DataFrame:
         F.col("max_review_date").cast("string").alias("max_review_date_text"),
         F.lit(",".join(bronze.columns)).alias("columns"),
         F.lit(bronze.schema.json()).alias("schema"),
-        F.lit(layer_path(spark, lake.root, "bronze")).alias("bronze_path"),
     ).withColumnsRenamed({"min_review_date": "_lo", "max_review_date": "_hi"}).withColumnsRenamed(
         {"min_review_date_text": "min_review_date", "max_review_date_text": "max_review_date"}
     )
     metrics = ["row_count", "column_count", "distinct_reviews", "distinct_products", "duplicate_reviews"]
-    params = ["min_review_date", "max_review_date", "columns", "schema", "bronze_path"]
+    params = ["min_review_date", "max_review_date", "columns", "schema"]
     append_run_log(log_rows(values, new_run_id(), "bronze_validation", metrics, params), lake.run_log)
     return profile
 
@@ -145,14 +143,13 @@ def gold_build(spark: SparkSession, lake: Lake, mapping=SENTIMENT_MAP, default_l
     path = write_layer(gold_from_silver(silver, mapping, default_label), lake.root, "gold")
     gold = spark.read.parquet(path)
     created_at = utc_now()
-    manifest_path = write_layer(quality.manifest(gold, created_at), lake.root, "gold_manifest")
+    write_layer(quality.manifest(gold, created_at), lake.root, "gold_manifest")
     ratios = quality.label_ratios(gold).collect()  # one row per label present
     balance = quality.balance_score(gold).first()["balance_score"]
     wide = gold_metrics(gold).withColumns({
         "balance_score": F.lit(balance).cast("double"),
         "n_columns": F.lit(len(gold.columns)),
         "columns": F.lit(", ".join(gold.columns)),
-        "manifest": F.lit(manifest_path),
         **{f"label_ratio_{r['sentiment_label']}": F.lit(r["ratio"]) for r in ratios},
     })
     metrics = (
@@ -160,7 +157,7 @@ def gold_build(spark: SparkSession, lake: Lake, mapping=SENTIMENT_MAP, default_l
         + [f"label_ratio_{r['sentiment_label']}" for r in ratios]
         + [f"missing_ratio_{c}" for c in GOLD_COLUMNS if c in gold.columns]
     )
-    params = ["total_rows", "n_columns", "columns", "manifest"]
+    params = ["total_rows", "n_columns", "columns"]
     append_run_log(log_rows(wide, new_run_id(), "gold_build", metrics, params), lake.run_log)
     return gold
 

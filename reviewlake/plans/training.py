@@ -76,16 +76,30 @@ def prepare_training(fit: DataFrame, max_features: int = MAX_FEATURES) -> Traini
     return TrainingSet(featurizer, train, labels, counts)
 
 
+# Training rows per partition of the fit input.  Every optimiser iteration is one
+# Spark job over all partitions, so small training sets use few partitions (less
+# per-iteration overhead) while large ones still spread over the cluster.
+ROWS_PER_FIT_PARTITION = 20_000
+
+
 def _fit_all(jobs, threads: int):
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         return list(pool.map(lambda job: job[0].fit(job[1]), jobs))
 
 
+def fit_input(ts: TrainingSet) -> DataFrame:
+    """The persisted training rows, coalesced to a partition count that follows their size."""
+    parts = max(1, -(-ts.rows // ROWS_PER_FIT_PARTITION))
+    current = ts.train.rdd.getNumPartitions()
+    return ts.train.coalesce(parts) if parts < current else ts.train
+
+
 def fit_variants(ts: TrainingSet, variants: list[Variant], max_iter_cap: int | None = None,
                  threads: int = 8) -> dict[str, list]:
     """Fitted classifier stages per variant name, ending in a LabelArgmax stage."""
     plans = {}
     jobs = []
+    view = fit_input(ts)
     for v in variants:
         iters = v.max_iter or 100
         if max_iter_cap:
@@ -99,7 +113,7 @@ def fit_variants(ts: TrainingSet, variants: list[Variant], max_iter_cap: int | N
         else:
             raise ValueError(f"unknown model family {v.family!r}")
         plans[v.variant_name] = (v, len(jobs), len(est))
-        jobs.extend((e, ts.train) for e in est)
+        jobs.extend((e, view) for e in est)
     fitted = _fit_all(jobs, threads)
     out = {}
     for name, (v, start, n) in plans.items():
@@ -127,6 +141,13 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
+def save_models(named: dict[str, PipelineModel], folder: str, threads: int = 8) -> dict[str, str]:
+    """Saves each model under folder/<name>, several at a time; returns the paths."""
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        paths = pool.map(lambda item: save_model(item[1], f"{folder}/{item[0]}"), named.items())
+        return dict(zip(named, paths))
+
+
 def variant_log_rows(spark: SparkSession, v: Variant, run_id: str, scores: dict, model_path: str) -> DataFrame:
     now = utc_now()
     params = [(v.param_name, str(v.param_value)), ("family", v.family)]
@@ -192,13 +213,13 @@ def run_sweep(
         preds = p if preds is None else preds.unionByName(p)
     preds = preds.persist(StorageLevel.MEMORY_AND_DISK)
     scores = {r["variant_name"]: r.asDict() for r in evaluation.macro_scores(preds, ["variant_name"]).collect()}
-    model_paths = {}
+    model_paths = save_models(
+        {v.variant_name: full_model(ts.featurizer, classifiers[v.variant_name]) for v in variants},
+        f"{work}/models", threads)
     logs = []
     for v in variants:
-        path = save_model(full_model(ts.featurizer, classifiers[v.variant_name]), f"{work}/models/{v.variant_name}")
-        model_paths[v.variant_name] = path
         got = scores.get(v.variant_name, {"precision": 0.0, "recall": 0.0, "f1_score": 0.0})
-        logs.append(variant_log_rows(spark, v, new_run_id(), got, path))
+        logs.append(variant_log_rows(spark, v, new_run_id(), got, model_paths[v.variant_name]))
     if run_log and logs:
         log = logs[0]
         for extra in logs[1:]:
