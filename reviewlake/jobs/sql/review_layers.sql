@@ -113,3 +113,25 @@ naive_bayes_scores AS (
     LEFT JOIN naive_bayes nb ON nb.alpha = a.alpha AND nb.term = t.term
     GROUP BY a.alpha, gd.review_id, gd.sentiment_label)
 )
+,
+merged_silver AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT v.*, f.arrived_at, row_number() OVER (
+      PARTITION BY v.review_id
+      ORDER BY f.arrived_at DESC NULLS LAST, v.file_name DESC NULLS LAST,
+               v.marketplace DESC NULLS LAST, v.customer_id DESC NULLS LAST, v.product_id DESC NULLS LAST,
+               v.product_parent DESC NULLS LAST, v.product_title DESC NULLS LAST, v.product_category DESC NULLS LAST,
+               v.star_rating DESC NULLS LAST, v.helpful_votes DESC NULLS LAST, v.total_votes DESC NULLS LAST,
+               v.vine DESC NULLS LAST, v.verified_purchase DESC NULLS LAST, v.review_headline DESC NULLS LAST,
+               v.review_body DESC NULLS LAST, v.review_date DESC NULLS LAST) AS rn
+    FROM (SELECT marketplace, customer_id, review_id, product_id, product_parent, product_title, product_category,
+                 CAST(star_rating AS FLOAT) AS star_rating, helpful_votes, total_votes,
+                 coalesce(vine = 'Y', false) AS vine, coalesce(verified_purchase = 'Y', false) AS verified_purchase,
+                 review_headline, review_body, review_date, file_name
+          FROM typed_reviews
+          WHERE review_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL
+            AND star_rating IS NOT NULL AND review_date IS NOT NULL AND review_body IS NOT NULL
+            AND star_rating BETWEEN 1 AND 5) v
+    LEFT JOIN landing_files f USING (file_name))
+  WHERE rn = 1
+)
