@@ -3,8 +3,8 @@
 Layers live under one root folder (see sources.layers for how a rerun replaces a
 layer whole), and every stage appends its parameters and metrics to the run-log
 table.  Each stage reads the layer the previous one wrote, so a failing stage stops
-the run and leaves earlier layers intact.  Metrics come from the written layer (or
-from an observation on the write itself), so no stage computes its layer twice.
+the run and leaves earlier layers intact.  Metrics come from the written layer, so
+no stage computes its layer twice.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.config import BRONZE_COLUMNS, DEFAULT_LABEL, GOLD_COLUMNS, SENTIMENT_MAP
@@ -43,11 +43,6 @@ class Lake:
             self.run_log = f"{self.root}/run_log"
 
 
-def _count_observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def bronze_ingest(spark: SparkSession, landing: str, lake: Lake, quote: str = "", lines: DataFrame | None = None) -> DataFrame:
     """Landing folder of tab-separated files -> bronze layer.
 
@@ -58,9 +53,9 @@ def bronze_ingest(spark: SparkSession, landing: str, lake: Lake, quote: str = ""
     if lines is None:
         lines = read_landing_tsv(spark, landing, quote)
     bronze = bronze_from_lines(lines, landing, lake.clock)
-    observed, obs = _count_observed(bronze, "bronze_ingest")
-    path = write_layer(observed, lake.root, "bronze")
-    rows_read = obs.get["rows"]
+    path = write_layer(bronze, lake.root, "bronze")
+    written = spark.read.parquet(path)
+    rows_read = written.count()  # answered from Parquet footers
     values = spark.range(1).select(
         F.lit(rows_read).alias("rows_read"),
         F.lit(len(bronze.columns)).alias("columns"),
@@ -68,7 +63,7 @@ def bronze_ingest(spark: SparkSession, landing: str, lake: Lake, quote: str = ""
         F.lit(path).alias("output"),
     )
     append_run_log(log_rows(values, new_run_id(), "bronze_ingest", ["rows_read", "columns"], ["source", "output"]), lake.run_log)
-    return spark.read.parquet(path)
+    return written
 
 
 def bronze_validation(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -106,9 +101,9 @@ def silver_refine(spark: SparkSession, lake: Lake) -> DataFrame:
     """
     bronze = read_layer(spark, lake.root, "bronze")
     bronze_rows = bronze.count()
-    observed, obs = _count_observed(silver_from_bronze(bronze), "silver_refine")
-    path = write_layer(observed, lake.root, "silver")
-    silver_rows = obs.get["rows"]
+    path = write_layer(silver_from_bronze(bronze), lake.root, "silver")
+    silver = spark.read.parquet(path)
+    silver_rows = silver.count()
     values = quality.retention(spark, bronze_rows, silver_rows).withColumn(
         "process_date", F.lit(utc_now().strftime("%Y-%m-%d %H:%M:%S"))
     )
@@ -117,7 +112,7 @@ def silver_refine(spark: SparkSession, lake: Lake) -> DataFrame:
                  ["bronze_rows", "silver_rows", "process_date"]),
         lake.run_log,
     )
-    return spark.read.parquet(path)
+    return silver
 
 
 def gold_metrics(gold: DataFrame) -> DataFrame:
