@@ -61,3 +61,8 @@ def customer_review_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_sentiment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordering.product_sentiment_profile(tables.gold(spark, tables_dir))
+
+
+def product_monthly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and month: reviews, mean rating and mean sentiment score."""
+    return ordering.product_monthly_sentiment(tables.gold(spark, tables_dir))

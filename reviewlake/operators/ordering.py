@@ -162,3 +162,16 @@ def product_sentiment_profile(gold: DataFrame, recent: int = 6) -> DataFrame:
         "last_review_date",
         F.col("recent_sentiment").cast("double"),
     )
+
+
+def product_monthly_sentiment(gold: DataFrame) -> DataFrame:
+    """Per product and review month: reviews, mean rating and mean sentiment score.
+
+    A plain two-key aggregate; partial aggregation keeps the hot product cheap.
+    """
+    month = F.trunc("review_date", "month").alias("month")
+    return gold.groupBy("product_id", month).agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"),
+        F.avg("star_rating").alias("avg_rating"),
+        F.avg(sentiment_score("sentiment_label")).alias("avg_sentiment"),
+    )

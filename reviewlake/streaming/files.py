@@ -56,7 +56,7 @@ def start_bronze_stream(spark: SparkSession, landing: str, bronze: str, checkpoi
 
 def bronze_file_log(bronze: DataFrame) -> DataFrame:
     """Rows per processed file and when it was processed."""
-    return bronze.groupBy(FILE_NAME, "ingestion_timestamp").agg(F.count(F.lit(1)).alias("rows"))
+    return bronze.groupBy(FILE_NAME, "ingestion_timestamp").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
 # Spark treats an event as late when event_time <= watermark; one extra millisecond
@@ -113,9 +113,9 @@ def late_rows_per_file(lines: DataFrame, landing: DataFrame, delay_days: int = 3
     marks = order.withColumn("_watermark", F.date_sub(F.max("_newest").over(before), delay_days))
     joined = typed.join(broadcast_if_small(marks.select(FILE_NAME, "_watermark")), on=FILE_NAME, how="left")
     return joined.groupBy(FILE_NAME).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("review_date") < F.col("_watermark")).alias("late_rows"),
-        F.count_if(F.col("review_date").isNull()).alias("undated_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("review_date") < F.col("_watermark")).cast("bigint").alias("late_rows"),
+        F.count_if(F.col("review_date").isNull()).cast("bigint").alias("undated_rows"),
     )
 
 
