@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +20,18 @@ def ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.ngram_rows(tables.gold(spark, tables_dir))
 
 
+def _gold_terms(spark: SparkSession, tables_dir: str):
+    """Gold rows and their document-term counts, persisted for reuse, and the row count."""
+    gold = tables.gold(spark, tables_dir).select("review_id", "clean_text", "sentiment_label")
+    gold = gold.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = features.document_term_counts(gold).persist(StorageLevel.MEMORY_AND_DISK)
+    return gold, counts, gold.count()
+
+
 def vocabulary(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """The most frequent unigram and bigram terms of all gold rows."""
-    gold = tables.gold(spark, tables_dir)
-    stats = features.term_statistics(features.document_term_counts(gold))
-    return features.top_terms(stats, max_features).select("term", "total_count")
+    totals = features.term_totals(tables.gold(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return features.top_terms(totals, max_features).select("term", "total_count")
 
 
 def approx_vocabulary(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
@@ -33,24 +41,23 @@ def approx_vocabulary(spark: SparkSession, tables_dir: str, max_features: int =
 
 def term_counts(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """(review_id, term, count) for vocabulary terms."""
-    gold = tables.gold(spark, tables_dir)
-    counts = features.document_term_counts(gold)
-    vocab = features.top_terms(features.term_statistics(counts), max_features).select("term")
+    _, counts, n = _gold_terms(spark, tables_dir)
+    vocab = features.vocabulary_from_counts(counts, n, max_features).select("term")
     return counts.join(F.broadcast(vocab), on="term", how="inner").select(
         "review_id", "term", F.col("count").cast("bigint"))
 
 
 def idf_weights(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """(term, document_count, idf) of the vocabulary over all gold rows."""
-    vocab = features.fit_vocabulary(tables.gold(spark, tables_dir), max_features)
-    return vocab.select("term", "document_count", "idf")
+    _, counts, n = _gold_terms(spark, tables_dir)
+    return features.vocabulary_from_counts(counts, n, max_features).select("term", "document_count", "idf")
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """(review_id, term, weight): unit-length TF-IDF weights of every gold row."""
-    gold = tables.gold(spark, tables_dir)
-    vocab = features.fit_vocabulary(gold, max_features)
-    return features.tfidf_long(gold, vocab)
+    _, counts, n = _gold_terms(spark, tables_dir)
+    vocab = features.vocabulary_from_counts(counts, n, max_features)
+    return features.tfidf_from_counts(counts, vocab)
 
 
 def sampled_reviews(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,

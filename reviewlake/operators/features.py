@@ -61,6 +61,13 @@ def document_term_counts(df: DataFrame, key: str = "review_id", text: str = "cle
     )
 
 
+def term_totals(df: DataFrame, text: str = "clean_text") -> DataFrame:
+    """(term, total_count): occurrences of each term over all rows, in one partial-aggregated shuffle."""
+    terms = with_terms(df.select(text), text)
+    return terms.select(F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_count"))
+
+
 def term_statistics(doc_terms: DataFrame) -> DataFrame:
     """(term, total_count, document_count) over the rows of a document-term table."""
     return doc_terms.groupBy("term").agg(
@@ -93,31 +100,39 @@ def idf_column(n_rows, document_count):
     return F.log((F.lit(1.0) + n_rows) / (F.lit(1.0) + document_count)) + F.lit(1.0)
 
 
-def fit_vocabulary(fit: DataFrame, max_features: int = MAX_FEATURES, key: str = "review_id",
-                   text: str = "clean_text") -> DataFrame:
-    """(term, total_count, document_count, idf) of the chosen vocabulary over the fit rows.
+def vocabulary_from_counts(doc_terms: DataFrame, n_rows: int, max_features: int = MAX_FEATURES) -> DataFrame:
+    """(term, total_count, document_count, idf) of the vocabulary, from document-term counts.
 
     The per-term statistics are persisted: choosing the cut reads them twice.
     """
-    n_rows = fit.count()
-    stats = term_statistics(document_term_counts(fit, key, text)).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = term_statistics(doc_terms).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = top_terms(stats, max_features)
     return vocab.withColumn("idf", idf_column(F.lit(float(n_rows)), F.col("document_count")))
 
 
-def tfidf_long(df: DataFrame, vocab: DataFrame, key: str = "review_id", text: str = "clean_text") -> DataFrame:
-    """(key, term, weight): count x idf per vocabulary term, each row scaled to unit length.
+def fit_vocabulary(fit: DataFrame, max_features: int = MAX_FEATURES, key: str = "review_id",
+                   text: str = "clean_text") -> DataFrame:
+    """(term, total_count, document_count, idf) of the chosen vocabulary over the fit rows."""
+    return vocabulary_from_counts(document_term_counts(fit, key, text), fit.count(), max_features)
+
+
+def tfidf_from_counts(doc_terms: DataFrame, vocab: DataFrame, key: str = "review_id") -> DataFrame:
+    """(key, term, weight) from document-term counts and a vocabulary with idf.
 
     The vocabulary has at most max_features rows, so it is broadcast.
     """
-    counts = document_term_counts(df, key, text)
-    weighted = counts.join(F.broadcast(vocab.select("term", "idf")), on="term", how="inner").withColumn(
+    weighted = doc_terms.join(F.broadcast(vocab.select("term", "idf")), on="term", how="inner").withColumn(
         "_raw", F.col("count") * F.col("idf")
     )
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(key)))
     return weighted.select(key, "term", (F.col("_raw") / norm).alias("weight"))
 
 
+def tfidf_long(df: DataFrame, vocab: DataFrame, key: str = "review_id", text: str = "clean_text") -> DataFrame:
+    """(key, term, weight): count x idf per vocabulary term, each row scaled to unit length."""
+    return tfidf_from_counts(document_term_counts(df, key, text), vocab, key)
+
+
 def vocabulary_state(vocab: DataFrame) -> tuple[list[str], list[float]]:
     """Vocabulary terms and idf values in feature-index order (count desc, then term).
 
