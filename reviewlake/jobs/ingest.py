@@ -1,4 +1,4 @@
-"""Jobs over the bronze and silver steps: typing, lineage, contracts, filters, dedup."""
+"""Jobs over the bronze and silver steps: typing, lineage, column guards, filters, dedup."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Typing, lineage, contracts and row filters between the layers."""
+"""Typing, lineage, column guards and row filters between the layers."""
 
 from __future__ import annotations
 

@@ -10,7 +10,10 @@ from reviewlake.config import FILE_NAME, RAW_COLUMNS
 
 
 def line(**fields) -> dict:
-    """A delivered line: every raw field as text (default a plausible value), plus file_name."""
+    """A delivered line: every raw field as text, plus file_name.
+
+    The default values are made up for the tests.
+    """
     base = {
         "marketplace": "US", "customer_id": "00000000001", "review_id": "R0000000000001",
         "product_id": "PX00000001", "product_parent": "00000000001", "product_title": "A title",

@@ -56,6 +56,7 @@ def _write(folder, name, body_lines):
 
 
 def _row(review_id, date, market="US"):
+    # A made-up delivered line for the tests.
     return "\t".join([market, "1", review_id, "PX1", "9", "T", "Books", "5", "0", "0", "N", "Y", "h",
                       "a long enough body", date])
 
