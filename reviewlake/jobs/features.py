@@ -31,7 +31,8 @@ def _gold_terms(spark: SparkSession, tables_dir: str):
 def vocabulary(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """The most frequent unigram and bigram terms of all gold rows."""
     totals = features.term_totals(tables.gold(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    return features.top_terms(totals, max_features).select("term", "total_count")
+    vocab = features.top_terms(totals, max_features).select("term", "total_count")
+    return tables.materialize(spark, vocab, "vocabulary", [totals])
 
 
 def approx_vocabulary(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
@@ -41,23 +42,25 @@ def approx_vocabulary(spark: SparkSession, tables_dir: str, max_features: int =
 
 def term_counts(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """(review_id, term, count) for vocabulary terms."""
-    _, counts, n = _gold_terms(spark, tables_dir)
+    gold, counts, n = _gold_terms(spark, tables_dir)
     vocab = features.vocabulary_from_counts(counts, n, max_features).select("term")
-    return counts.join(F.broadcast(vocab), on="term", how="inner").select(
+    out = counts.join(F.broadcast(vocab), on="term", how="inner").select(
         "review_id", "term", F.col("count").cast("bigint"))
+    return tables.materialize(spark, out, "term-counts", [counts, gold])
 
 
 def idf_weights(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """(term, document_count, idf) of the vocabulary over all gold rows."""
-    _, counts, n = _gold_terms(spark, tables_dir)
-    return features.vocabulary_from_counts(counts, n, max_features).select("term", "document_count", "idf")
+    gold, counts, n = _gold_terms(spark, tables_dir)
+    out = features.vocabulary_from_counts(counts, n, max_features).select("term", "document_count", "idf")
+    return tables.materialize(spark, out, "idf", [counts, gold])
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """(review_id, term, weight): unit-length TF-IDF weights of every gold row."""
-    _, counts, n = _gold_terms(spark, tables_dir)
+    gold, counts, n = _gold_terms(spark, tables_dir)
     vocab = features.vocabulary_from_counts(counts, n, max_features)
-    return features.tfidf_from_counts(counts, vocab)
+    return tables.materialize(spark, features.tfidf_from_counts(counts, vocab), "tfidf", [counts, gold])
 
 
 def sampled_reviews(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,

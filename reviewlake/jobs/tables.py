@@ -38,3 +38,18 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_from_silver(silver(spark, tables_dir))
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str, release=()) -> DataFrame:
+    """Writes a job's result to a fresh work table, frees the job's cached frames, reads it back.
+
+    Jobs that persist intermediate frames end this way, so a long session running many
+    jobs does not accumulate cached data, and the result no longer depends on them.
+    """
+    from reviewlake.session import new_work_dir
+    from reviewlake.sources.layers import write_layer
+
+    path = write_layer(df, new_work_dir(spark, purpose), "result")
+    for frame in release:
+        frame.unpersist()
+    return spark.read.parquet(path)

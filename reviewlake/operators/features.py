@@ -107,6 +107,10 @@ def vocabulary_from_counts(doc_terms: DataFrame, n_rows: int, max_features: int
     """
     stats = term_statistics(doc_terms).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = top_terms(stats, max_features)
+    # The vocabulary is at most max_features rows: keep it as a small local table so
+    # the statistics can be freed at once.
+    vocab = vocab.sparkSession.createDataFrame(vocab.collect(), vocab.schema)
+    stats.unpersist()
     return vocab.withColumn("idf", idf_column(F.lit(float(n_rows)), F.col("document_count")))
 
 

@@ -173,6 +173,12 @@ class SweepResult:
     test: DataFrame
     test_predictions: DataFrame
     variants: list[Variant]
+    cached: list
+
+    def release(self) -> None:
+        """Frees every frame the sweep persisted."""
+        for frame in self.cached:
+            frame.unpersist()
 
 
 def run_sweep(
@@ -237,7 +243,8 @@ def run_sweep(
         "variant_name string, family string, param_value double, train_rows bigint, test_rows bigint, "
         "precision double, recall double, f1_score double",
     )
-    return SweepResult(table, model_paths, classifiers, ts, test, preds, variants)
+    table = spark.createDataFrame(table.collect(), table.schema)
+    return SweepResult(table, model_paths, classifiers, ts, test, preds, variants, [split, ts.train, test, preds])
 
 
 def best_variant(result: SweepResult) -> Variant:
