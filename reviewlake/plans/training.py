@@ -266,6 +266,14 @@ def score_with_saved_model(spark: SparkSession, gold: DataFrame, model_path: str
 
 def fit_on_all(gold: DataFrame, variants: list[Variant], max_features: int = MAX_FEATURES,
                max_iter_cap: int | None = None, threads: int = 8) -> tuple[TrainingSet, dict[str, list]]:
-    """Featuriser and variants fitted on every gold row."""
-    ts = prepare_training(gold.select("review_id", "clean_text", "sentiment_label"), max_features)
-    return ts, fit_variants(ts, variants, max_iter_cap, threads)
+    """Featuriser and variants fitted on every gold row.
+
+    The gold rows are persisted while the featuriser and models are fitted (they are
+    read for the vocabulary, the label counts and the feature vectors); the feature
+    vectors stay persisted in the returned training set.
+    """
+    rows = gold.select("review_id", "clean_text", "sentiment_label").persist(StorageLevel.MEMORY_AND_DISK)
+    ts = prepare_training(rows, max_features)
+    fitted = fit_variants(ts, variants, max_iter_cap, threads)
+    rows.unpersist()
+    return ts, fitted
