@@ -25,3 +25,11 @@ def test_rank_never_windows_a_whole_product(spark, small):
 def test_run_log_scan_prunes_columns(spark, small):
     plan = _plan(reports.run_metrics_by_variant(spark, small))
     assert "ReadSchema" in plan
+
+
+def test_narrow_jobs_read_only_their_columns(spark, small):
+    plan = _plan(ingest.review_dates(spark, small))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "ReadSchema: struct<review_id:string,review_date:string>" in scan
+    profile = _plan(ingest.bronze_profile(spark, small))
+    assert "review_body" not in profile
