@@ -22,6 +22,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Words of the byte-level vocabulary: contractions, letters, digits, other signs, space.
 WORDS = regex.compile(
@@ -160,7 +161,7 @@ def _map_column(docs: DataFrame, name: str, source: str, target: str, kind: str,
             values = pa.array((apply(x.as_py()) for x in batch[source]), arrow_kind, size=batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, target])
 
-    return kept.mapInArrow(convert, kept.schema.add(target, kind))
+    return kept.mapInArrow(convert, StructType([*kept.schema.fields]).add(target, kind))
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:

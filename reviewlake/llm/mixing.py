@@ -64,3 +64,20 @@ def plan_mix(docs: DataFrame, seed: int = 0, keys: list[str] | None = None) -> D
     offset = unit_hash(seed, F.coalesce("source", F.lit("")))
     crossed = lambda n: F.floor(n * rate + offset)
     return planned.withColumn("copies", (crossed(place + 1) - crossed(place)).cast("int")).drop("_number", "_first", "_source")
+
+
+def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents of the mix: every row as often as the plan takes it, all columns kept.
+
+    Rows that repeat a doc_id and text share their copies, so none is taken twice for another.
+    """
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).select(
+        "row", F.struct("row.doc_id", F.xxhash64("row.text", "row.source").alias("content")).alias("key")
+    )
+    slim = keyed.select("key", "row.text", "row.source")
+    copies = plan_mix(slim, seed, ["key"]).groupBy(F.col("key").alias("planned")).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("twins"))
+    same = F.col("key.doc_id").eqNullSafe(F.col("planned.doc_id")) & (F.col("key.content") == F.col("planned.content"))
+    joined = keyed.join(copies.where("copies > 0"), same)
+    twin = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(1)))
+    own = F.floor(F.col("copies") / F.col("twins")) + (twin <= F.col("copies") % F.col("twins")).cast("int")
+    return joined.withColumn("own", own).where("own > 0").select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("own").cast("long")))).select("row.*")

@@ -180,3 +180,14 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     failed = base_failed(stats)
     rules = learn_rules(measured.where(~failed).join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id"))
     return measured.select("doc_id", "stats.*", failed.alias("base_failed"), (~failed & keeps(rules, features(stats))).alias("kept"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass the base rule and the learned rules, all columns kept."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    measured = with_statistics(docs.select(row), F.col("row.text"))
+    stats = F.col("stats")
+    known = labels.select("doc_id", F.col("quality").alias("good")).where("good is not null")
+    labelled = measured.where(~base_failed(stats)).select("row.doc_id", "stats").join(known, "doc_id")
+    rules = learn_rules(labelled)
+    return measured.where(~base_failed(stats) & keeps(rules, features(stats))).select("row.*")
