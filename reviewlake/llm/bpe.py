@@ -14,7 +14,6 @@ empty one: no ids.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,8 +29,6 @@ WORDS = regex.compile(
     r"| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: A space that follows no visible character, so that no certain cut lies before it.
-LOOSE_SPACE = re.compile(r"(?:^|\s) ")
 #: Pieces and words remembered by a task before it starts afresh.
 MEMORY = 500_000
 #: Order of a pair that no merge joins.
@@ -111,7 +108,8 @@ class Codec:
         pack = lambda ids: b"".join(i.to_bytes(4, "little") for i in ids)
         fragments = _Packed(lambda fragment: pack(v.encode_fragment(fragment)))
         self.words = _Packed(lambda word: b"".join(map(fragments.__getitem__, v.fragments(word.encode()))))
-        self.pieces = _Packed(lambda piece: self.encode_piece(" " + piece))
+        #: None stands for a piece without a certain cut behind it: it ends in white space.
+        self.pieces = _Packed(lambda piece: self.encode_piece(" " + piece) if piece and not piece[-1].isspace() else None)
         self.special = {t: pack([i]) for t, i in v.special.items()}
 
     def encode_piece(self, piece: str) -> bytes:
@@ -119,10 +117,11 @@ class Codec:
 
     def encode_plain(self, text: str) -> bytes:
         """Encodes a text without special tokens, cut before each space after a visible character."""
-        if LOOSE_SPACE.search(text):
-            return self.encode_piece(text)
         first, *pieces = text.split(" ")
-        return self.encode_piece(first) + b"".join(map(self.pieces.__getitem__, pieces))
+        if pieces and (not first or first[-1].isspace()):
+            return self.encode_piece(text)
+        packed = list(map(self.pieces.__getitem__, pieces))
+        return self.encode_piece(text) if None in packed else self.encode_piece(first) + b"".join(packed)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
