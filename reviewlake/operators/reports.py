@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reviewlake.config import FILE_NAME, RAW_COLUMNS, REQUIRED_FIELDS
 from reviewlake.functions.parsing import empty_to_null, strict_date, strict_int
-from reviewlake.operators.joins import broadcast_if_small
 
 
 def line_digest(columns: Sequence[str] = RAW_COLUMNS) -> Column:
@@ -45,7 +44,7 @@ def file_quality_report(lines: DataFrame, landing: DataFrame, late_days: int = 3
         missing.alias("_missing"),
         date.alias("_date"),
     )
-    batches = broadcast_if_small(landing.select(FILE_NAME, "batch_date"))
+    batches = landing.select(FILE_NAME, "batch_date")
     flagged = flagged.join(batches, on=FILE_NAME, how="left")
     late = F.col("_date") < F.date_sub(F.col("batch_date"), late_days)
     # Identical lines share every flag, so counting per (file, line) first is exact.
@@ -76,7 +75,7 @@ def duplicate_review_report(lines: DataFrame, landing: DataFrame) -> DataFrame:
     """Review keys (null as one key) on more than one line: lines, files, versions, arrival span."""
     keyed = lines.select("review_id", FILE_NAME, line_digest().alias("_line"))
     per_version = keyed.groupBy("review_id", FILE_NAME, "_line").agg(F.count(F.lit(1)).alias("n"))
-    arrivals = broadcast_if_small(landing.select(FILE_NAME, "arrived_at"))
+    arrivals = landing.select(FILE_NAME, "arrived_at")
     per_version = per_version.join(arrivals, on=FILE_NAME, how="left")
     per_key = per_version.groupBy("review_id").agg(
         F.sum("n").cast("bigint").alias("rows"),

@@ -81,6 +81,9 @@ def prepare_training(fit: DataFrame, max_features: int = MAX_FEATURES) -> Traini
 # per-iteration overhead) while large ones still spread over the cluster.
 ROWS_PER_FIT_PARTITION = 20_000
 
+# The iteration cap of a linear variant that names none.
+MOST_ITERATIONS = 5_000
+
 
 def _fit_all(jobs, threads: int):
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
@@ -94,16 +97,13 @@ def fit_input(ts: TrainingSet) -> DataFrame:
     return ts.train.coalesce(parts) if parts < current else ts.train
 
 
-def fit_variants(ts: TrainingSet, variants: list[Variant], max_iter_cap: int | None = None,
-                 threads: int = 8) -> dict[str, list]:
+def fit_variants(ts: TrainingSet, variants: list[Variant], threads: int = 8) -> dict[str, list]:
     """Fitted classifier stages per variant name, ending in a LabelArgmax stage."""
     plans = {}
     jobs = []
     view = fit_input(ts)
     for v in variants:
-        iters = v.max_iter or 100
-        if max_iter_cap:
-            iters = min(iters, max_iter_cap)
+        iters = v.max_iter or MOST_ITERATIONS
         if v.family == "logistic":
             est = models.logistic_stages(v.param_value, ts.labels, ts.counts, iters)
         elif v.family == "linear_svm":
@@ -192,7 +192,6 @@ def run_sweep(
     test_fraction: float = TEST_FRACTION,
     split_seed: int = SPLIT_SEED,
     max_features: int = MAX_FEATURES,
-    max_iter_cap: int | None = None,
     threads: int = 8,
 ) -> SweepResult:
     """Fits every variant on one shared split of a sample of gold and scores the test rows.
@@ -211,7 +210,7 @@ def run_sweep(
     test = ts.featurizer.transform(test_rows).select("review_id", "clean_text", "sentiment_label", "features")
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     n_test = test.count()
-    classifiers = fit_variants(ts, variants, max_iter_cap, threads)
+    classifiers = fit_variants(ts, variants, threads)
     preds = None
     for v in variants:
         p = predict(classifiers[v.variant_name], test).select(
@@ -265,7 +264,7 @@ def score_with_saved_model(spark: SparkSession, gold: DataFrame, model_path: str
 
 
 def fit_on_all(gold: DataFrame, variants: list[Variant], max_features: int = MAX_FEATURES,
-               max_iter_cap: int | None = None, threads: int = 8) -> tuple[TrainingSet, dict[str, list]]:
+               threads: int = 8) -> tuple[TrainingSet, dict[str, list]]:
     """Featuriser and variants fitted on every gold row.
 
     The gold rows are persisted while the featuriser and models are fitted (they are
@@ -274,6 +273,6 @@ def fit_on_all(gold: DataFrame, variants: list[Variant], max_features: int = MAX
     """
     rows = gold.select("review_id", "clean_text", "sentiment_label").persist(StorageLevel.MEMORY_AND_DISK)
     ts = prepare_training(rows, max_features)
-    fitted = fit_variants(ts, variants, max_iter_cap, threads)
+    fitted = fit_variants(ts, variants, threads)
     rows.unpersist()
     return ts, fitted

@@ -36,11 +36,11 @@ def with_delivery_name(df: DataFrame) -> DataFrame:
 
     In a landing folder laid out by delivery (file_name=<name>/ sub-folders, as a
     partitioned writer produces) the folder names the delivery; otherwise the file's
-    own name does.
+    own name does.  A field of the line never does, however many fields it has.
     """
-    if FILE_NAME in df.columns:
-        return df.withColumn(FILE_NAME, F.coalesce(F.col(FILE_NAME), F.col("_metadata.file_name")))
-    return df.withColumn(FILE_NAME, F.col("_metadata.file_name"))
+    folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{FILE_NAME}=([^/]+)/", 1)
+    delivery = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return df.withColumn(FILE_NAME, F.when(folder != "", delivery).otherwise(F.col("_metadata.file_name")))
 
 
 def read_landing_tsv(spark: SparkSession, folder: str, quote: str = "") -> DataFrame:

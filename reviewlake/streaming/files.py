@@ -13,21 +13,27 @@ records which files are done, so a restarted query neither skips nor repeats one
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.config import FILE_NAME, LINE_SCHEMA, RAW_COLUMNS
-from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.sources.landing import type_lines, with_delivery_name
 from reviewlake.streaming import merge
 
 STREAM_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField(FILE_NAME, T.StringType(), True)])
 
 
-def landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1, quote: str = "") -> DataFrame:
-    """Delivered lines of files as they land: 15 text fields plus file_name."""
+def landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1, quote: str = "",
+                   part: str | None = None) -> DataFrame:
+    """Delivered lines of files as they land: 15 text fields plus file_name.
+
+    ``part`` names a further column for the path of the file, which tells the parts of one
+    delivery apart.
+    """
     lines = (
         spark.readStream.format("csv")
         .schema(STREAM_SCHEMA)
@@ -39,7 +45,8 @@ def landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
     )
-    return with_delivery_name(lines).select(*RAW_COLUMNS, FILE_NAME)
+    paths = [F.col("_metadata.file_path").alias(part)] if part else []
+    return with_delivery_name(lines).select(*RAW_COLUMNS, FILE_NAME, *paths)
 
 
 def start_bronze_stream(spark: SparkSession, landing: str, bronze: str, checkpoint: str) -> StreamingQuery:
@@ -111,7 +118,7 @@ def late_rows_per_file(lines: DataFrame, landing: DataFrame, delay_days: int = 3
     order = landing.select(FILE_NAME, "arrived_at").join(per_file, on=FILE_NAME, how="left")
     before = Window.orderBy("arrived_at", FILE_NAME).rowsBetween(Window.unboundedPreceding, -1)
     marks = order.withColumn("_watermark", F.date_sub(F.max("_newest").over(before), delay_days))
-    joined = typed.join(broadcast_if_small(marks.select(FILE_NAME, "_watermark")), on=FILE_NAME, how="left")
+    joined = typed.join(marks.select(FILE_NAME, "_watermark"), on=FILE_NAME, how="left")
     return joined.groupBy(FILE_NAME).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(F.col("review_date") < F.col("_watermark")).cast("bigint").alias("late_rows"),
@@ -119,16 +126,20 @@ def late_rows_per_file(lines: DataFrame, landing: DataFrame, delay_days: int = 3
     )
 
 
-def start_gold_stream(spark: SparkSession, landing: str, landing_files: DataFrame, root: str,
+def start_gold_stream(spark: SparkSession, landing: str, landing_files: Callable[[], DataFrame], root: str,
                       checkpoint: str) -> StreamingQuery:
-    """Merges each landed file into silver and gold and refreshes the gold manifest."""
+    """Merges each landed file into silver and gold and refreshes the gold manifest.
+
+    ``landing_files`` is called for every micro-batch, so that it knows files which arrived
+    after the stream began.
+    """
 
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
-        merge.merge_files(spark, lines, landing_files, root)
+        merge.merge_files(spark, lines, landing_files(), root)
         merge.refresh_manifest(spark, root)
 
     return (
-        landing_stream(spark, landing)
+        landing_stream(spark, landing, part=merge.PART)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge_batch)
         .start()

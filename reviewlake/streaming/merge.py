@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from reviewlake.config import BRONZE_COLUMNS, FILE_NAME, GOLD_COLUMNS
 from reviewlake.operators.conform import gold_rows
-from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.operators.quality import manifest
 from reviewlake.plans.layers import valid_silver_rows
 from reviewlake.sources.landing import type_lines
@@ -56,8 +55,10 @@ def _exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
 
 _FILE_LOG = (
     "file_name string, arrived_at timestamp_ntz, merged_at timestamp, inserted bigint, "
-    "replaced bigint, rejected bigint"
+    "replaced bigint, rejected bigint, part string"
 )
+# Names the part of a delivery that a line came in; a delivery merged whole is its own part.
+PART = "_part"
 
 
 def merged_files(spark: SparkSession, root: str) -> DataFrame | None:
@@ -105,15 +106,23 @@ def merge_files(
     ``lines`` are delivered lines (text fields plus file_name); ``landing`` gives each
     file's arrived_at.  Files already recorded as merged are skipped.  Returns the
     per-file counts (file_name, arrived_at, merged_at, inserted, replaced, rejected),
-    which are also appended to the merged-files table.
+    which are also appended to the merged-files table.  Lines of a delivery that lands in
+    several parts name theirs in ``_part``; each part is merged and recorded by itself.
+    A file without an arrival time is an error: its place in the order is unknown.
     """
     merged_at = merged_at or utc_now()
     paths = _tables(root)
     done = merged_files(spark, root)
-    arrivals = broadcast_if_small(landing.select(FILE_NAME, "arrived_at"))
+    arrivals = landing.select(FILE_NAME, "arrived_at")
+    lines = lines if PART in lines.columns else lines.withColumn(PART, F.col(FILE_NAME))
+    absent = lines.select(FILE_NAME).distinct().join(arrivals.where("arrived_at is not null"), FILE_NAME, "left_anti").take(5)
+    if absent:
+        raise ValueError(f"no arrival time for {[r[0] for r in absent]}")
     tagged = lines.join(arrivals, on=FILE_NAME, how="left")
     if done is not None:
-        tagged = tagged.join(done.select(FILE_NAME), on=FILE_NAME, how="left_anti")
+        merged = done.select(FILE_NAME, F.coalesce("part", FILE_NAME).alias(PART))
+        tagged = tagged.join(merged, on=[FILE_NAME, PART], how="left_anti")
+    parts = tagged.groupBy(FILE_NAME).agg(F.max(PART).alias("part"))
     typed = type_lines(tagged, [FILE_NAME, "arrived_at"]).withColumns({
         "ingestion_timestamp": F.lit(merged_at).cast("timestamp"),
         "source_file": F.col(FILE_NAME),
@@ -129,7 +138,9 @@ def merge_files(
     firsts = versions.groupBy("review_id").agg(F.min(F.struct(*[F.col(c) for c in ORDER])).alias("_first"))
     previous = _silver_schema(spark, root)
     if previous is not None:
-        known = previous.select("review_id").join(firsts.select("review_id"), on="review_id", how="left_semi") \
+        # Versions that an interrupted merge of the same files left behind are not known yet.
+        earlier = previous.join(versions.select("_file_name").distinct(), "_file_name", "left_anti")
+        known = earlier.select("review_id").join(firsts.select("review_id"), on="review_id", how="left_semi") \
             .distinct().withColumn("_known", F.lit(True))
         firsts = firsts.join(known, on="review_id", how="left")
     else:
@@ -146,6 +157,7 @@ def merge_files(
         lines_per_file.join(valid_per_file, on=FILE_NAME, how="left")
         .join(outcome, on=FILE_NAME, how="left")
         .join(arrivals, on=FILE_NAME, how="left")
+        .join(parts, on=FILE_NAME, how="left")
         .select(
             FILE_NAME,
             F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"),
@@ -153,6 +165,7 @@ def merge_files(
             F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
             F.coalesce("replaced", F.lit(0)).cast("bigint").alias("replaced"),
             (F.col("_lines") - F.coalesce("_valid", F.lit(0))).cast("bigint").alias("rejected"),
+            "part",
         )
     )
     # The counts compare against silver as it was before this merge: fix them first.

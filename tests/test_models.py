@@ -51,7 +51,7 @@ def test_naive_bayes_vector_model_matches_closed_form(spark, small):
 def test_saved_model_predicts_the_same(spark, small, scratch):
     gold = tables.gold(spark, small).select("review_id", "clean_text", "sentiment_label")
     variants = _variants(spark, small, ["logreg_c1", "nb_alpha1"])
-    ts, fitted = training.fit_on_all(gold, variants, max_features=1000, max_iter_cap=50)
+    ts, fitted = training.fit_on_all(gold, variants, max_features=1000)
     for v in variants:
         model = training.full_model(ts.featurizer, fitted[v.variant_name])
         path = training.save_model(model, f"{scratch}/{v.variant_name}")
@@ -67,7 +67,7 @@ def test_sweep_reports_every_variant(spark, small, scratch):
     gold = tables.gold(spark, small)
     variants = _variants(spark, small, ["logreg_c1", "svm_ovr_c1", "nb_alpha1", "nb_alpha2"])
     result = training.run_sweep(spark, gold, variants, scratch, run_log=f"{scratch}/run_log",
-                                max_features=1000, max_iter_cap=50)
+                                max_features=1000)
     rows = result.scores.collect()
     assert [r["variant_name"] for r in rows] == [v.variant_name for v in variants]
     assert len({(r["train_rows"], r["test_rows"]) for r in rows}) == 1

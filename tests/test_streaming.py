@@ -107,3 +107,53 @@ def test_stream_bronze_takes_each_file_once(spark, scratch):
     assert bronze.count() == 6
     per_file = {r["file_name"]: r["rows"] for r in files.bronze_file_log(bronze).collect()}
     assert per_file == {"reviews_0.tsv": 2, "reviews_1.tsv": 2, "reviews_2.tsv": 2}
+
+
+def test_gold_stream_keeps_every_part_and_learns_of_new_arrivals(spark, scratch):
+    landing, root, checkpoint = f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/checkpoint"
+    arrived = []
+    query = None
+    try:
+        for i, (name, part, rows) in enumerate([
+            ("f1.tsv", "a", [_row("R1", "2015-01-01"), _row("R2", "2015-01-01")]),
+            ("f1.tsv", "b", [_row("R3", "2015-01-01"), _row("R4", "2015-01-01") + "\tsixteenth field"]),
+            ("f2.tsv", "a", [_row("R1", "2015-02-02")]),
+        ]):
+            arrived[:] = sorted({*arrived, name})
+            os.makedirs(f"{landing}/file_name={name}", exist_ok=True)
+            _write(f"{landing}/file_name={name}", f"{part}.tsv", rows)
+            if query is None or i == 1:  # the second file is taken by a restarted query
+                if query is not None:
+                    query.stop()
+                query = files.start_gold_stream(spark, landing, lambda: _landing_table(spark, arrived), root, checkpoint)
+            query.processAllAvailable()
+    finally:
+        if query is not None:
+            query.stop()
+    gold = {r["review_id"]: str(r["review_date"]) for r in merge.current_gold(spark, root).collect()}
+    assert gold == {"R1": "2015-02-02", "R2": "2015-01-01", "R3": "2015-01-01", "R4": "2015-01-01"}
+
+
+def test_sixteenth_field_is_no_file_name(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/bronze"
+    os.makedirs(landing)
+    _write(landing, "reviews_0.tsv", [_row("R1", "2015-01-01") + "\tsixteenth field"])
+    query = files.start_bronze_stream(spark, landing, out, f"{scratch}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [r["file_name"] for r in spark.read.parquet(out).collect()] == ["reviews_0.tsv"]
+
+
+def test_rerun_of_a_stopped_merge_logs_the_same_counts(spark, scratch, monkeypatch):
+    lines = lines_frame(spark, [line(review_id="R1", file_name="f1"), line(review_id="R2", file_name="f1")])
+    landing, root = _landing_table(spark, ["f1"]), f"{scratch}/lake"
+    with monkeypatch.context() as stopped:
+        stopped.setattr(merge, "gold_rows", lambda _: 1 / 0)  # stops after silver was appended
+        try:
+            merge.merge_files(spark, lines, landing, root)
+        except ZeroDivisionError:
+            pass
+    counts = merge.merge_files(spark, lines, landing, root).first()
+    assert (counts["inserted"], counts["replaced"], counts["rejected"]) == (2, 0, 0)
