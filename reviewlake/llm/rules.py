@@ -169,25 +169,29 @@ def base_failed(stats: Column) -> Column:
     return (stats["n_words"] < FEWEST_WORDS) | repeated
 
 
+def _measure_and_learn(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[Rule]]:
+    """The statistics of all documents, written out, and the rules learned from the labelled ones."""
+    measured = write_and_read(with_statistics(docs.select("doc_id", "text"), F.col("text")).drop("text"), "text-statistics")
+    passed = measured.where(~base_failed(F.col("stats")))
+    return measured, learn_rules(passed.join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id"))
+
+
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: doc_id, its statistics, base_failed and kept.
 
     `labels` holds doc_id and quality (1 good, 0 junk); its null or repeated rows are
     harmless.  A null text has no words and fails.
     """
-    measured = write_and_read(with_statistics(docs.select("doc_id", "text"), F.col("text")).drop("text"), "text-statistics")
+    measured, rules = _measure_and_learn(docs, labels)
     stats = F.col("stats")
     failed = base_failed(stats)
-    rules = learn_rules(measured.where(~failed).join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id"))
     return measured.select("doc_id", "stats.*", failed.alias("base_failed"), (~failed & keeps(rules, features(stats))).alias("kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the base rule and the learned rules, all columns kept."""
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    measured = with_statistics(docs.select(row), F.col("row.text"))
+    _, rules = _measure_and_learn(docs, labels)
     stats = F.col("stats")
-    known = labels.select("doc_id", F.col("quality").alias("good")).where("good is not null")
-    labelled = measured.where(~base_failed(stats)).select("row.doc_id", "stats").join(known, "doc_id")
-    rules = learn_rules(labelled)
+    measured = with_statistics(docs.select(row), F.col("row.text"))
     return measured.where(~base_failed(stats) & keeps(rules, features(stats))).select("row.*")
