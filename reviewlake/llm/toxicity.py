@@ -66,20 +66,17 @@ class Model:
             yield 1 / (1 + float(np.exp(-np.clip(total / max(count, 1) + self.bias, -50, 50))))
 
 
-def _averages(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each text its n-gram buckets and their shares."""
-    grams: dict[str, list[int]] = {}
-    out = []
-    for text in texts:
-        counts: Counter[int] = Counter()
-        for word, n in Counter(text.lower().split()).items():
-            if word not in grams:
-                grams[word] = subwords(word)
-            for g in grams[word]:
-                counts[g] += n
-        values = np.fromiter(counts.values(), np.float32, len(counts))
-        out.append((np.fromiter(counts, np.int64, len(counts)), values / max(values.sum(), 1)))
-    return out
+def _shares(text: str, grams: dict[str, np.ndarray]) -> np.ndarray:
+    """The share of every bucket in the text's n-grams; `grams` remembers those of known words."""
+    counts = Counter(text.lower().split())
+    if not counts:
+        return np.zeros(BUCKETS)
+    for word in counts:
+        if word not in grams:
+            grams[word] = np.array(subwords(word), np.uint16)
+    found = [grams[word] for word in counts]
+    times = np.repeat(np.fromiter(counts.values(), np.float64, len(counts)), [len(g) for g in found])
+    return np.bincount(np.concatenate(found), times, BUCKETS) / times.sum()
 
 
 def train(texts: list[str], labels: list[int], seed: int = 0) -> Model:
@@ -91,13 +88,18 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> Model:
     if len(set(labels)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 50.0 if y.any() else -50.0)
     rng = np.random.default_rng(seed)
-    bags = _averages(texts)
     share = np.array([1 / max((y == k).sum(), 1) for k in (0, 1)]) * len(y) / 2
-    spread = np.bincount(np.concatenate([grams for grams, _ in bags]), minlength=BUCKETS)
+    grams: dict[str, np.ndarray] = {}
+    spread = np.zeros(BUCKETS, np.int64)
+    for text in texts:
+        spread += _shares(text, grams) > 0
     learned = np.flatnonzero(spread >= FEWEST_TEXTS)
-    column = np.full(BUCKETS, -1)
-    column[learned] = np.arange(len(learned))
-    bags = [(column[grams][column[grams] >= 0], values[column[grams] >= 0]) for grams, values in bags]
+    bags = []  # only what is learned, so that long texts take little memory
+    for text in texts:
+        shares = _shares(text, grams)[learned]
+        present = np.flatnonzero(shares).astype(np.uint16)
+        bags.append((present, shares[present].astype(np.float32)))
+    del grams
     params = [rng.normal(0, 0.1, (len(learned), DIMENSIONS)), rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)]
     params = [p.astype(np.float32) for p in params]
     means, squares, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
