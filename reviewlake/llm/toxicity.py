@@ -8,8 +8,6 @@ shares with known words.
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,14 +33,22 @@ DECAY = 1.0
 #: Averages of hundreds of n-grams are small numbers; the softmax reads them enlarged.
 SCALE = 100.0
 THRESHOLD = 0.7
-MEMORY = 500_000
+#: Odd multipliers that hash the characters of an n-gram, and then the n-gram to its bucket.
+STEP, SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of the word's character n-grams, its ends marked."""
-    marked = f"<{word}>"
-    grams = {marked[i:i + n] for n in range(SHORTEST, LONGEST + 1) for i in range(max(1, len(marked) - n + 1))}
-    return [zlib.crc32(g.encode()) % BUCKETS for g in grams]
+def subwords(text: str | None) -> np.ndarray:
+    """Buckets of the character n-grams of all words; a space marks both ends of a word."""
+    marked = f" {' '.join((text or '').lower().split())} "
+    letters = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    spaces = np.cumsum(letters == ord(" "))
+    hashes, found = letters, []
+    for n in range(2, min(LONGEST, len(letters)) + 1):
+        hashes = hashes[:-1] * STEP + letters[n - 1:]
+        if n >= SHORTEST:
+            inside = spaces[n - 2:-1] == spaces[:1 - n]  # no space but at the ends
+            found.append(hashes[inside] * SPREAD >> np.uint64(64 - BUCKETS.bit_length() + 1))
+    return np.concatenate(found).astype(np.int64) if found else np.empty(0, np.int64)
 
 
 @dataclass
@@ -52,31 +58,16 @@ class Model:
     bias: float
 
     def scores(self, texts: Iterator[str | None]) -> Iterator[float]:
-        known: dict[str, tuple[float, int]] = {}
         for text in texts:
-            total = count = 0
-            for word in (text or "").lower().split():
-                if (found := known.get(word)) is None:
-                    if len(known) >= MEMORY:
-                        known.clear()
-                    grams = subwords(word)
-                    found = known[word] = (float(self.weights[grams].sum()), len(grams))
-                total += found[0]
-                count += found[1]
-            yield 1 / (1 + float(np.exp(-np.clip(total / max(count, 1) + self.bias, -50, 50))))
-
-
-def _shares(text: str, grams: dict[str, np.ndarray]) -> np.ndarray:
-    """The share of every bucket in the text's n-grams; `grams` remembers those of known words."""
-    counts = Counter(text.lower().split())
-    if not counts:
-        return np.zeros(BUCKETS)
-    for word in counts:
-        if word not in grams:
-            grams[word] = np.array(subwords(word), np.uint16)
-    found = [grams[word] for word in counts]
-    times = np.repeat(np.fromiter(counts.values(), np.float64, len(counts)), [len(g) for g in found])
-    return np.bincount(np.concatenate(found), times, BUCKETS) / times.sum()
+            grams = subwords(text)
+            odds = self.weights[grams].sum(dtype=np.float64) / max(len(grams), 1) + self.bias
+            yield 1 / (1 + float(np.exp(-np.clip(odds, -50, 50))))
+
+
+def _shares(text: str) -> np.ndarray:
+    """The share of every bucket in the text's n-grams."""
+    grams = subwords(text)
+    return np.bincount(grams, minlength=BUCKETS) / max(len(grams), 1)
 
 
 def train(texts: list[str], labels: list[int], seed: int = 0) -> Model:
@@ -89,17 +80,15 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> Model:
         return Model(np.zeros(BUCKETS, np.float32), 50.0 if y.any() else -50.0)
     rng = np.random.default_rng(seed)
     share = np.array([1 / max((y == k).sum(), 1) for k in (0, 1)]) * len(y) / 2
-    grams: dict[str, np.ndarray] = {}
     spread = np.zeros(BUCKETS, np.int64)
     for text in texts:
-        spread += _shares(text, grams) > 0
+        spread += _shares(text) > 0
     learned = np.flatnonzero(spread >= FEWEST_TEXTS)
     bags = []  # only what is learned, so that long texts take little memory
     for text in texts:
-        shares = _shares(text, grams)[learned]
+        shares = _shares(text)[learned]
         present = np.flatnonzero(shares).astype(np.uint16)
         bags.append((present, shares[present].astype(np.float32)))
-    del grams
     params = [rng.normal(0, 0.1, (len(learned), DIMENSIONS)), rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)]
     params = [p.astype(np.float32) for p in params]
     means, squares, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
