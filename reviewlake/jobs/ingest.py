@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.config import BRONZE_COLUMNS, GOLD_COLUMNS
+from reviewlake.config import BRONZE_COLUMNS, GOLD_COLUMNS, RAW_COLUMNS
 from reviewlake.functions.parsing import empty_to_null, flag_to_boolean, strict_date
 from reviewlake.functions.labels import label_from_rating
 from reviewlake.jobs import tables
 from reviewlake.operators import conform, quality
 from reviewlake.operators.dedup import SILVER_PREFERENCE, keep_one_per_key
 from reviewlake.plans.layers import silver_from_bronze, valid_silver_rows
+from reviewlake.sources.layers import utc_now
 
 
 def typed_raw_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,8 +31,10 @@ def bronze_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expected_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which of the 17 expected bronze columns bronze has."""
-    return conform.missing_columns(spark, tables.bronze(spark, tables_dir), BRONZE_COLUMNS)
+    """Which of the 17 expected bronze columns bronze has, also where a delivery lacks some."""
+    delivered = conform.select_available(tables.read_table(spark, tables_dir, "raw_reviews"), RAW_COLUMNS)
+    bronze = conform.add_lineage(delivered, tables.table_path(tables_dir, "raw_reviews"), utc_now())
+    return conform.missing_columns(spark, bronze, BRONZE_COLUMNS)
 
 
 def required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

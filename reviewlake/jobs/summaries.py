@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.jobs import tables
 from reviewlake.operators import ordering, quality
-from reviewlake.sources.layers import utc_now
+from reviewlake.session import new_work_dir
+from reviewlake.sources.layers import utc_now, write_layer
 
 
 def sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +40,11 @@ def balance_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.manifest(tables.gold(spark, tables_dir), utc_now())
+    """The manifest of gold, which is stored with its quality scores beside the gold layer."""
+    root = new_work_dir(spark, "manifest")
+    gold = spark.read.parquet(write_layer(tables.gold(spark, tables_dir), root, "gold"))
+    stored = write_layer(quality.scored_manifest(gold, utc_now()), root, "gold_manifest")
+    return spark.read.parquet(stored).drop("completeness_score", "balance_score")
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

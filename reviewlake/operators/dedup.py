@@ -1,9 +1,10 @@
 """One row per key, chosen deterministically with a map-side combinable aggregate.
 
-Keeping one row per key is a hash aggregate of ``max_by`` over the whole row: each
-task first reduces its own rows per key, so a key that holds a third of all rows
-still shuffles only one row per task, and the choice does not depend on partitioning
-(a recomputed task after an executor loss picks the same row).
+Keeping one row per key is a ``max`` over the whole row, its columns in order of
+preference: each task first reduces its own rows per key, so a key that holds a third of
+all rows still shuffles only one row per task, every text travels once, and the choice
+does not depend on partitioning (a recomputed task after an executor loss picks the same
+row).
 """
 
 from __future__ import annotations
@@ -33,9 +34,7 @@ def keep_one_per_key(
     """
     others = [c for c in df.columns if c != key]
     order = [c for c in prefer if c in others] + [c for c in others if c not in prefer]
-    row = F.struct(*[F.col(c) for c in others])
     if not order:
         return df.select(key).distinct()
-    rank = F.struct(*[F.col(c) for c in order])
-    picked = df.groupBy(key).agg(F.max_by(row, rank).alias("_row"))
+    picked = df.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_row"))
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.config import MAX_FEATURES
 from reviewlake.functions.text import TERMS_SQL, bigrams, unigrams_and_bigrams, word_tokens
+from reviewlake.session import new_work_dir
 
 
 def with_terms(df: DataFrame, text: str = "clean_text") -> DataFrame:
@@ -210,12 +211,16 @@ def approx_top_terms(fit: DataFrame, k: int = MAX_FEATURES, text: str = "clean_t
 
     One pass over the fit rows: each partition keeps a k-counter Misra-Gries summary
     (Python over Arrow batches of term arrays tokenised in the JVM); the summaries are
-    summed per term and reduced once more by the (k+1)-th largest merged count, which
-    is found from a histogram of counts.  Any term with c(t) > T/(k+1) survives.
+    summed per term, written to a work table and reduced once more by the (k+1)-th largest
+    merged count, which is found from a histogram of counts.  Any term with
+    c(t) > T/(k+1) survives.
     """
     terms = with_terms(fit.select(text), text).select("terms")
     partial = terms.mapInPandas(_misra_gries(k), "term string, approx_count bigint")
-    merged = partial.groupBy("term").agg(F.sum("approx_count").alias("c"))
+    # Summaries depend on the order of rows, so the cut must come from the very rows it is applied to.
+    summary = new_work_dir(fit.sparkSession, "term-summary")
+    partial.groupBy("term").agg(F.sum("approx_count").alias("c")).write.parquet(summary)
+    merged = fit.sparkSession.read.parquet(summary)
     hist = merged.groupBy("c").agg(F.count(F.lit(1)).alias("_terms"))
     from_top = Window.orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cut = (

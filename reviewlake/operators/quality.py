@@ -191,6 +191,13 @@ def manifest(gold: DataFrame, created_at: dt.datetime, label: str = "sentiment_l
     )
 
 
+def scored_manifest(gold: DataFrame, created_at: dt.datetime) -> DataFrame:
+    """The manifest as it is stored beside gold: with completeness_score and balance_score."""
+    scores = {"completeness_score": completeness_score(gold), "balance_score": balance_score(gold)}
+    return manifest(gold, created_at).withColumns(
+        {name: F.lit(score.first()[0]).cast("double") for name, score in scores.items()})
+
+
 def layer_row_counts(bronze: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Rows and distinct review keys at bronze, complete, in_range and silver, and rows lost.
 

@@ -138,7 +138,7 @@ def gold_build(spark: SparkSession, lake: Lake, mapping=SENTIMENT_MAP, default_l
     path = write_layer(gold_from_silver(silver, mapping, default_label), lake.root, "gold")
     gold = spark.read.parquet(path)
     created_at = utc_now()
-    write_layer(quality.manifest(gold, created_at), lake.root, "gold_manifest")
+    write_layer(quality.scored_manifest(gold, created_at), lake.root, "gold_manifest")
     ratios = quality.label_ratios(gold).collect()  # one row per label present
     balance = quality.balance_score(gold).first()["balance_score"]
     wide = gold_metrics(gold).withColumns({

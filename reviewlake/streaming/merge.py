@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.config import BRONZE_COLUMNS, FILE_NAME, GOLD_COLUMNS
 from reviewlake.operators.conform import gold_rows
-from reviewlake.operators.quality import manifest
+from reviewlake.operators.quality import scored_manifest
 from reviewlake.plans.layers import valid_silver_rows
 from reviewlake.sources.landing import type_lines
 from reviewlake.sources.layers import utc_now
@@ -76,8 +76,8 @@ def _silver_schema(spark: SparkSession, root: str) -> DataFrame | None:
 def latest_versions(changes: DataFrame, key: str = "review_id") -> DataFrame:
     """The newest version of each key by delivery order (then by content, for ties)."""
     others = [c for c in changes.columns if c != key]
-    rank = F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in others if c not in ORDER])
-    picked = changes.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), rank).alias("_v"))
+    version = F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in others if c not in ORDER])
+    picked = changes.groupBy(key).agg(F.max(version).alias("_v"))
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
@@ -190,9 +190,9 @@ def merge_files(
 
 
 def refresh_manifest(spark: SparkSession, root: str, created_at: dt.datetime | None = None) -> DataFrame:
-    """Appends the current gold manifest to the manifest table and returns it."""
+    """Appends the current gold manifest with its quality scores to the manifest table; returns it."""
     created_at = created_at or utc_now()
-    m = manifest(current_gold(spark, root), created_at)
+    m = scored_manifest(current_gold(spark, root), created_at)
     m.write.mode("append").parquet(_tables(root)["manifest"])
     return m
 

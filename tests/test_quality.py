@@ -2,7 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from reviewlake.jobs import ingest
 from reviewlake.operators import evaluation, ordering, quality
+from reviewlake.operators.dedup import keep_one_per_key
 from reviewlake.config import BRONZE_COLUMNS
 
 
@@ -108,6 +110,29 @@ def test_manifest(spark):
                                   '"label_distribution":{"negative":1,"positive":2}}')
 
 
+def test_stored_manifest_has_quality_scores(spark):
+    g = spark.createDataFrame([(x, None) for x in ["positive", "negative", "positive", "negative"]],
+                              "sentiment_label string, clean_text string")
+    m = quality.scored_manifest(g, dt.datetime(2024, 1, 2)).first()
+    assert (m["total_rows"], m["completeness_score"], m["balance_score"]) == (4, 0.5, 1.0)
+    empty = quality.scored_manifest(g.limit(0), dt.datetime(2024, 1, 2)).first()
+    assert empty["total_rows"] == 0 and empty["balance_score"] is None
+
+
+def test_expected_columns_of_a_delivery_that_lacks_one(spark, small, scratch):
+    spark.read.parquet(f"{small}/raw_reviews.parquet").drop("vine").write.parquet(f"{scratch}/raw_reviews.parquet")
+    absent = [r["column_name"] for r in ingest.expected_columns(spark, scratch).collect() if not r["present"]]
+    assert absent == ["vine"]
+
+
+def test_deduplication_carries_each_text_once(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "w"), ("a", 2, None), (None, 1, "n")], "k string, votes int, body string")
+    one = keep_one_per_key(df, "k", ["votes"])
+    assert {tuple(r) for r in one.collect()} == {("a", 2, "w"), (None, 1, "n")}
+    plan = one._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" not in plan and plan.count("max(struct(") == 1
+
+
 def test_approx_distinct_exact_when_small(spark):
     df = spark.range(0, 5000).select((F.col("id") % 777).cast("string").alias("k"))
     r = quality.approx_distinct_counts(df, ["k"], ["n"]).first()
