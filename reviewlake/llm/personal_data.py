@@ -14,6 +14,7 @@ the fitting sees a small table.  Positions count characters; the end is exclusiv
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,7 +75,7 @@ def strict_spans(text: str) -> tuple[list[Span], list[Span]]:
     good, failed = list(emails(text)) if "@" in text else [], []
     if DIGIT.search(text):
         checks = (
-            ("ip", IP, lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split("."))),
+            ("ip", IP, lambda s: all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in s.split("."))),
             ("card", CARD, lambda s: 16 <= len(d := digits_of(s)) <= 19 and passes_luhn(d)),
             ("phone", PHONE, lambda s: 8 <= len(digits_of(s)) <= 15),
         )
@@ -86,6 +87,17 @@ def strict_spans(text: str) -> tuple[list[Span], list[Span]]:
     return good, failed
 
 
+def union_of(spans: list[Span]) -> list[tuple[int, int]]:
+    """The stretches of text that the spans cover, in order; overlapping spans share one."""
+    stretches: list[tuple[int, int]] = []
+    for start, end in sorted((a, b) for _, a, b in spans):
+        if stretches and start < stretches[-1][1]:
+            stretches[-1] = stretches[-1][0], max(end, stretches[-1][1])
+        else:
+            stretches.append((start, end))
+    return stretches
+
+
 def candidates(text: str, certain: list[Span], failed: list[Span]) -> list[Span]:
     """Further spans that may be personal data and overlap neither certain ones nor each other."""
     found = [s for s in failed if s[0] == "card" and 13 <= len(digits_of(text[s[1]:s[2]])) <= 19]
@@ -95,12 +107,14 @@ def candidates(text: str, certain: list[Span], failed: list[Span]) -> list[Span]
         found += [("secret", *m.span(1)) for m in SECRET.finditer(text)]
     if "at" in text and ("(" in text or "[" in text):
         found += [("email", *m.span()) for m in SPELLED_EMAIL.finditer(text)]
-    taken = sorted((a, b) for _, a, b in certain)
-    kept = []
+    covered = union_of(certain)
+    starts = [a for a, _ in covered]
+    kept, free_from = [], 0
     for span in sorted(found, key=lambda s: (s[1], -s[2])):
-        if not any(a < span[2] and span[1] < b for a, b in taken):
+        before = bisect_left(starts, span[2])  # the last covered stretch that begins before the span ends
+        if span[1] >= free_from and (before == 0 or covered[before - 1][1] <= span[1]):
             kept.append(span)
-            taken.append(span[1:])
+            free_from = span[2]
     return kept
 
 
@@ -229,21 +243,29 @@ def find_spans(docs: DataFrame) -> DataFrame:
     return kept.mapInArrow(convert, T.StructType([*kept.schema.fields, *added]))
 
 
+def redact_text(text: str, spans: list[Span]) -> str:
+    """Replaces each stretch that the spans cover by the kind of the span that begins it."""
+    kinds = {start: kind for kind, start, _ in sorted(spans, key=lambda s: (s[1], s[2]))}
+    pieces, done = [], 0
+    for start, end in union_of(spans):
+        pieces += [text[done:start], f"[{kinds[start].upper()}]"]
+        done = end
+    return "".join([*pieces, text[done:]])
+
+
 def redact(found: DataFrame) -> DataFrame:
-    """Replaces every span of a text by its kind in brackets, and drops the span columns."""
-    # From the end to the beginning, so that earlier positions stay right; of overlapping spans
-    # the part not yet replaced is replaced as well.
-    ordered = F.reverse(F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))))
-    state = F.struct(F.col("text").alias("text"), F.char_length("text").alias("until"))
-    cut = F.aggregate(
-        ordered, state,
-        lambda x, s: F.struct(
-            F.concat(
-                F.substring(x["text"], F.lit(1), s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"),
-                F.substring(x["text"], F.least(s["end"], x["until"]) + 1, F.char_length(x["text"])),
-            ).alias("text"),
-            s["start"].alias("until"),
-        ),
-        lambda x: x["text"],
-    )
-    return found.withColumn("text", F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))).drop("certain_spans", "spans")
+    """Replaces every span of a text by its kind in brackets, and drops the span columns.
+
+    Nothing of a span stays: spans that overlap are replaced together.  A null text stays null.
+    """
+    at = found.columns.index("text")
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [
+                redact_text(text.as_py(), [(s["kind"], s["start"], s["end"]) for s in spans.as_py()]) if len(spans) else text.as_py()
+                for text, spans in zip(batch["text"], batch["spans"])
+            ]
+            yield batch.set_column(at, "text", pa.array(texts, batch.schema.field("text").type))
+
+    return found.mapInArrow(convert, found.schema).drop("certain_spans", "spans")

@@ -186,3 +186,28 @@ def test_personal_data_is_redacted(documents):
     texts = ["mail jo@mail.example.com now", 'the token = "9c8b45435718dcc700c184a7" here', "host 10.1.2.3, card 4111 1111 1111 1111.", "nothing at all", None]
     rows = [r["text"] for r in personal_data.redact(personal_data.find_spans(documents(texts))).orderBy("doc_id").collect()]
     assert rows[0] == "mail [EMAIL] now" and rows[2] == "host [IP], card [CARD]." and rows[3:] == texts[3:]
+
+
+def test_redaction_leaves_nothing_of_overlapping_spans():
+    # A made-up phone number whose digits also read as an IP address.
+    text = "call +1.2.3.4 555 1234 or 7"
+    certain, _ = personal_data.strict_spans(text)
+    assert {s[0] for s in certain} == {"ip", "phone"}
+    assert personal_data.redact_text(text, certain) == "call [PHONE] or 7"
+
+
+def test_address_parts_may_have_thousands_of_zeros():
+    text = "0" * 5000 + "1.2.3.4"
+    assert personal_data.strict_spans(text)[0] == [("ip", 0, len(text))]
+
+
+def test_candidates_overlap_neither_certain_spans_nor_each_other():
+    rng = random.Random(4)
+    # Made-up pieces of numbers, keys and addresses.
+    parts = ["555-123-4567", " ", "token=abcdef123456789", "4111 1111 1111 1112", "jo(at)mail.com", "+1 555 123 4567", "jo@mail.com", "x"]
+    for _ in range(500):
+        text = "".join(rng.choice(parts) for _ in range(8))
+        certain, failed = personal_data.strict_spans(text)
+        added = personal_data.candidates(text, certain, failed)
+        for i, (_, a, b) in enumerate(added):
+            assert all(b <= c or d <= a for _, c, d in certain + added[:i])
