@@ -118,10 +118,11 @@ def to_silver_columns(bronze: DataFrame) -> DataFrame:
     return lowercase_column_names(typed)
 
 
-def gold_rows(silver: DataFrame, mapping=SENTIMENT_MAP, default_label: str = DEFAULT_LABEL) -> DataFrame:
+def gold_rows(silver: DataFrame, mapping=SENTIMENT_MAP, default_label: str = DEFAULT_LABEL,
+              also: Sequence[str] = ()) -> DataFrame:
     """Gold from silver: usable text, integer rating 1-5, cleaned text and label.
 
-    One row per kept silver row, columns in gold order.
+    One row per kept silver row, columns in gold order, then those named in ``also``.
     """
     require_columns(silver)
     kept = silver.where(usable_text()).withColumn("star_rating", truncate_rating())
@@ -130,7 +131,7 @@ def gold_rows(silver: DataFrame, mapping=SENTIMENT_MAP, default_label: str = DEF
         "clean_text": clean_text("review_body"),
         "sentiment_label": label_from_rating("star_rating", mapping, default_label),
     })
-    return select_available(kept, GOLD_COLUMNS)
+    return select_available(kept, [*GOLD_COLUMNS, *also])
 
 
 def schema_rows(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -150,7 +150,11 @@ def avg_text_length(gold: DataFrame, column: str = "clean_text") -> DataFrame:
 
 def balance_score(gold: DataFrame, label: str = "sentiment_label") -> DataFrame:
     """1 - max_k |n_k - N/K| / N over the K labels present; null for an empty gold."""
-    counts = label_counts(gold, label)
+    return balance_of_counts(label_counts(gold, label))
+
+
+def balance_of_counts(counts: DataFrame) -> DataFrame:
+    """The balance score from one row per label with its number of reviews."""
     totals = counts.agg(F.sum("reviews").alias("n"), F.count(F.lit(1)).alias("k"),
                         F.collect_list("reviews").alias("counts"))
     worst = F.aggregate(
@@ -172,7 +176,10 @@ def class_weights(df: DataFrame, label: str = "sentiment_label") -> DataFrame:
 
 def manifest(gold: DataFrame, created_at: dt.datetime, label: str = "sentiment_label") -> DataFrame:
     """One record: creation time, row total and rows per label (labels ascending), plus JSON."""
-    counts = label_counts(gold, label)
+    return _manifest_record(label_counts(gold, label), created_at, label)
+
+
+def _manifest_record(counts: DataFrame, created_at: dt.datetime, label: str = "sentiment_label") -> DataFrame:
     one = counts.agg(
         F.coalesce(F.sum("reviews"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(label), F.col("reviews")))))
@@ -198,6 +205,15 @@ def scored_manifest(gold: DataFrame, created_at: dt.datetime) -> DataFrame:
         {name: F.lit(score.first()[0]).cast("double") for name, score in scores.items()})
 
 
+def manifest_of_counts(counts: DataFrame, nulls: int, columns: int, created_at: dt.datetime) -> DataFrame:
+    """scored_manifest from gold's reviews per label and the null values in all its columns."""
+    values = F.col("total_rows").cast("double") * columns
+    return _manifest_record(counts, created_at).withColumns({
+        "completeness_score": F.lit(1.0) - F.try_divide(F.lit(float(nulls)), values),
+        "balance_score": F.lit(balance_of_counts(counts).first()[0]).cast("double"),
+    })
+
+
 def layer_row_counts(bronze: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Rows and distinct review keys at bronze, complete, in_range and silver, and rows lost.
 

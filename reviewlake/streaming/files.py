@@ -61,6 +61,25 @@ def start_bronze_stream(spark: SparkSession, landing: str, bronze: str, checkpoi
     )
 
 
+def start_file_log(spark: SparkSession, bronze: str, log: str, checkpoint: str) -> StreamingQuery:
+    """Follows the bronze stream's table and logs the rows of every file as they are appended."""
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        bronze_file_log(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log)
+
+    written = spark.readStream.schema(spark.read.parquet(bronze).schema).parquet(bronze)
+    return (
+        written.select(FILE_NAME, "ingestion_timestamp")
+        .writeStream.option("checkpointLocation", checkpoint).foreachBatch(append).start()
+    )
+
+
+def file_log(spark: SparkSession, log: str) -> DataFrame:
+    """The logged rows per processed file; a batch that was repeated after a stop counts once."""
+    once = spark.read.parquet(log).distinct()
+    return once.groupBy(FILE_NAME, "ingestion_timestamp").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
 def bronze_file_log(bronze: DataFrame) -> DataFrame:
     """Rows per processed file and when it was processed."""
     return bronze.groupBy(FILE_NAME, "ingestion_timestamp").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -106,6 +125,36 @@ def daily_counts(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("review_date", "marketplace", F.col("_u.reviews").cast("bigint").alias("reviews"))
 
 
+def start_day_log(spark: SparkSession, landing: str, log: str, checkpoint: str) -> StreamingQuery:
+    """Logs each landed file's rows per review day, from which logged_late_rows tells the late ones.
+
+    Runs beside the daily counts, with a checkpoint of its own; Spark drops late rows there
+    without saying which file they came in.
+    """
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        days = type_lines(lines, [FILE_NAME]).groupBy(FILE_NAME, "review_date").agg(F.count(F.lit(1)).alias("rows"))
+        days.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log)
+
+    return (
+        landing_stream(spark, landing).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append).start()
+    )
+
+
+def logged_late_rows(spark: SparkSession, log: str, delay_days: int = 30) -> DataFrame:
+    """Per streamed file: rows, late_rows behind the watermark of earlier files, and undated_rows."""
+    days = spark.read.parquet(log).distinct()
+    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    marks = days.groupBy("batch_id").agg(F.max("review_date").alias("_newest")).select(
+        "batch_id", F.date_sub(F.max("_newest").over(before), delay_days).alias("_watermark"))
+    rows_if = lambda test: F.coalesce(F.sum(F.when(test, F.col("rows"))), F.lit(0)).cast("bigint")
+    return days.join(marks, "batch_id").groupBy(FILE_NAME).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        rows_if(F.col("review_date") < F.col("_watermark")).alias("late_rows"),
+        rows_if(F.col("review_date").isNull()).alias("undated_rows"),
+    )
+
+
 def late_rows_per_file(lines: DataFrame, landing: DataFrame, delay_days: int = 30) -> DataFrame:
     """Rows of each file behind the watermark left by the files delivered before it.
 
@@ -127,16 +176,18 @@ def late_rows_per_file(lines: DataFrame, landing: DataFrame, delay_days: int = 3
 
 
 def start_gold_stream(spark: SparkSession, landing: str, landing_files: Callable[[], DataFrame], root: str,
-                      checkpoint: str) -> StreamingQuery:
+                      checkpoint: str, compact_every: int = 100) -> StreamingQuery:
     """Merges each landed file into silver and gold and refreshes the gold manifest.
 
     ``landing_files`` is called for every micro-batch, so that it knows files which arrived
-    after the stream began.
+    after the stream began.  After every ``compact_every`` batches the tables are compacted.
     """
 
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
         merge.merge_files(spark, lines, landing_files(), root)
         merge.refresh_manifest(spark, root)
+        if (batch_id + 1) % compact_every == 0:
+            merge.compact(spark, root)
 
     return (
         landing_stream(spark, landing, part=merge.PART)

@@ -1,199 +1,245 @@
 """Upserting delivered files into silver and gold by review_id.
 
-Silver and gold are kept as append-only change tables.  Every merged file appends
-its valid rows, tagged with the file's delivery order (arrived_at, file_name); the
-current table is the latest version of each key in that order.  So
-
-* a re-delivered review replaces the earlier one, whatever order files are merged
-  in, and an invalid row neither inserts nor replaces;
-* merging a file twice changes nothing: the file is skipped once recorded, and even
-  a replay that appends again adds identical versions that resolve the same way;
-* nothing is ever deleted or rewritten in place, and a merge that stops halfway is
-  finished by its rerun.
-
-Gold follows silver: for every key a merge touches, the key's newest silver version
-is pushed through gold's rules and appended to the gold change table, or a removal
-marker is appended when it fails them.
-
-The current views are one aggregation per key (max over the delivery order), which
-partial aggregation keeps cheap even for keys delivered many times.
+Silver and gold are kept as append-only change tables.  Every merged file appends its valid
+rows to both, tagged with the file's delivery order (arrived_at, file_name); the current table
+is the newest version of each key in that order.  A row that fails gold's rules is a removal
+marker there.  So
+
+* a re-delivered review replaces the earlier one, whatever order files are merged in, and an
+  invalid row neither inserts nor replaces;
+* a merge writes its own file's rows and no others.  Of the history it reads only the short
+  columns that tell which keys are known and what gold counted for them;
+* files are merged one by one and recorded last, in one append.  Only recorded files are
+  visible, so a merge that stops halfway shows nothing, and its rerun goes on at that file;
+* gold's totals are kept as changes in those records, so the manifest never reads gold.
+
+`compact` writes the current versions to a new generation of both tables, which bounds the
+history that readers and later merges see.  Nothing is deleted or rewritten in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.config import BRONZE_COLUMNS, FILE_NAME, GOLD_COLUMNS
-from reviewlake.operators.conform import gold_rows
-from reviewlake.operators.quality import scored_manifest
+from reviewlake.operators.conform import gold_rows, usable_text
+from reviewlake.operators.quality import manifest_of_counts
 from reviewlake.plans.layers import valid_silver_rows
+from reviewlake.session import new_work_dir
 from reviewlake.sources.landing import type_lines
 from reviewlake.sources.layers import utc_now
 
-ORDER = ["_arrived_at", "_file_name"]
 SILVER_COLUMNS = BRONZE_COLUMNS  # names; silver types differ from bronze
+# Names the part of a delivery that a line came in; a delivery merged whole is its own part.
+PART = "_part"
+ORDER = ["_arrived_at", "_file_name", PART]
+# _rows: how many valid lines the part had for the key, of which one became its version.
+TAGS = [*ORDER, "_rows"]
+FIRST_GENERATION = "first"
 
-
-def _tables(root: str) -> dict[str, str]:
-    return {
-        "silver": f"{root}/silver_changes",
-        "gold": f"{root}/gold_changes",
-        "files": f"{root}/merged_files",
-        "manifest": f"{root}/gold_manifests",
-    }
+_FILE_LOG = (
+    "file_name string, part string, arrived_at timestamp_ntz, merged_at timestamp, inserted bigint, "
+    "replaced bigint, rejected bigint, label_changes map<string,bigint>, null_changes bigint"
+)
+_GENERATIONS = "generation string, created_at timestamp"
 
 
-def _exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def _written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at a path, or None if nothing has been written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # the table has not been written yet
-        return None
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-_FILE_LOG = (
-    "file_name string, arrived_at timestamp_ntz, merged_at timestamp, inserted bigint, "
-    "replaced bigint, rejected bigint, part string"
-)
-# Names the part of a delivery that a line came in; a delivery merged whole is its own part.
-PART = "_part"
+def merged_files(spark: SparkSession, root: str) -> DataFrame | None:
+    """One row per merged part of a delivery, with its counts; None before the first merge."""
+    return _written(spark, f"{root}/merged_files", _FILE_LOG)
 
 
-def merged_files(spark: SparkSession, root: str) -> DataFrame | None:
-    return _exists(spark, _tables(root)["files"], _FILE_LOG)
+def _changes_path(spark: SparkSession, root: str, table: str) -> str:
+    generations = _written(spark, f"{root}/generations", _GENERATIONS)
+    newest = generations and generations.orderBy(F.col("created_at").desc(), "generation").first()
+    return f"{root}/{table}_changes/{newest['generation'] if newest else FIRST_GENERATION}"
 
 
-def _silver_schema(spark: SparkSession, root: str) -> DataFrame | None:
-    path = _tables(root)["silver"]
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+def _recorded_changes(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The change table without rows of files whose merge has not been finished."""
+    done = merged_files(spark, root)
+    if done is None:
         return None
+    files = done.select(F.col(FILE_NAME).alias("_file_name"), F.col("part").alias(PART)).distinct()
+    return spark.read.parquet(_changes_path(spark, root, table)).join(files, ["_file_name", PART], "left_semi")
 
 
 def latest_versions(changes: DataFrame, key: str = "review_id") -> DataFrame:
-    """The newest version of each key by delivery order (then by content, for ties)."""
+    """The newest version of each key by delivery order."""
     others = [c for c in changes.columns if c != key]
-    version = F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in others if c not in ORDER])
+    version = F.struct(*ORDER, *[c for c in others if c not in ORDER])
     picked = changes.groupBy(key).agg(F.max(version).alias("_v"))
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
+def _current(spark: SparkSession, root: str, table: str) -> DataFrame:
+    changes = _recorded_changes(spark, root, table)
+    if changes is None:
+        raise FileNotFoundError(f"no file has been merged under {root}")
+    return latest_versions(changes)
+
+
 def current_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver as of the last merge: one row per review_id."""
-    changes = spark.read.parquet(_tables(root)["silver"])
-    return latest_versions(changes).select(*SILVER_COLUMNS)
+    return _current(spark, root, "silver").select(*SILVER_COLUMNS)
 
 
 def current_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold as of the last merge: keys whose newest silver version passes gold's rules."""
-    changes = spark.read.parquet(_tables(root)["gold"])
-    latest = latest_versions(changes)
-    return latest.where(~F.col("_removed")).select(*GOLD_COLUMNS)
-
-
-def merge_files(
-    spark: SparkSession,
-    lines: DataFrame,
-    landing: DataFrame,
-    root: str,
-    merged_at: dt.datetime | None = None,
-) -> DataFrame:
+    return _current(spark, root, "gold").where(~F.col("_removed")).select(*GOLD_COLUMNS)
+
+
+def _gold_changes(versions: DataFrame) -> DataFrame:
+    """Gold's row for every silver version, or a removal marker where gold's rules reject it."""
+    passes = F.coalesce(usable_text(), F.lit(False))
+    nulls = sum((F.col(c).isNull().cast("int") for c in GOLD_COLUMNS), F.lit(0))
+    passed = gold_rows(versions.where(passes), also=TAGS).withColumns({"_removed": F.lit(False), "_nulls": nulls})
+    failed = versions.where(~passes).select("review_id", *TAGS, F.lit(True).alias("_removed"), F.lit(0).alias("_nulls"))
+    return passed.unionByName(failed, allowMissingColumns=True)
+
+
+def _count_changes(gold: DataFrame, history: DataFrame | None) -> dict:
+    """What a file's rows change: keys inserted and replaced, gold rows by label, null values.
+
+    Keys are counted by what gold held for them before and holds after, which takes few values.
+    """
+    version = F.struct(*ORDER, "_removed", "sentiment_label", "_nulls")
+    keys = gold.select("review_id", version.alias("new"), F.col("_rows").alias("rows"))
+    if history is None:
+        both = keys.withColumn("before", F.lit(None).cast(keys.schema["new"].dataType))
+    else:
+        known = history.join(keys.select("review_id"), "review_id", "left_semi")
+        both = keys.join(known.groupBy("review_id").agg(F.max(version).alias("before")), "review_id", "left")
+    held = lambda v: F.when(~v["_removed"], F.struct(v["sentiment_label"].alias("label"), v["_nulls"].alias("nulls")))
+    found = both.groupBy(
+        F.col("before").isNotNull().alias("known"), held(F.col("before")).alias("was"),
+        held(F.greatest("new", "before")).alias("now"),
+    ).agg(F.count(F.lit(1)).alias("keys"), F.sum("rows").alias("rows")).collect()
+    labels: Counter = Counter()
+    nulls = 0
+    for r in found:
+        for state, sign in ((r["was"], -1), (r["now"], 1)):
+            if state is not None:
+                labels[state["label"]] += sign * r["keys"]
+                nulls += sign * r["keys"] * state["nulls"]
+    return {
+        "valid": sum(r["rows"] for r in found), "inserted": sum(r["keys"] for r in found if not r["known"]),
+        "replaced": sum(r["keys"] for r in found if r["known"]), "labels": dict(labels), "nulls": nulls,
+    }
+
+
+def _merge_part(spark: SparkSession, lines: DataFrame, name: str, part: str, arrived_at: str, root: str,
+                merged_at: dt.datetime) -> None:
+    """Merges the lines of one part of a delivery and records it."""
+    arrived, merged = F.lit(arrived_at).cast("timestamp_ntz"), F.lit(merged_at).cast("timestamp")
+    typed = type_lines(lines).withColumns({"ingestion_timestamp": merged, "source_file": F.lit(name)})
+    # Of different rows for one key, the one that is last in column order counts.
+    chosen = valid_silver_rows(typed).groupBy("review_id").agg(
+        F.max(F.struct(*[c for c in SILVER_COLUMNS if c != "review_id"])).alias("_v"), F.count(F.lit(1)).alias("_rows"))
+    versions = chosen.select("review_id", "_v.*", "_rows").select(
+        *SILVER_COLUMNS, arrived.alias("_arrived_at"), F.lit(name).alias("_file_name"), F.lit(part).alias(PART), "_rows",
+    ).persist()
+    versions.write.mode("append").parquet(_changes_path(spark, root, "silver"))
+
+    gold = _gold_changes(versions)
+    changed = _count_changes(gold, _recorded_changes(spark, root, "gold"))
+    gold.write.mode("append").parquet(_changes_path(spark, root, "gold"))
+    versions.unpersist()
+
+    # Recording the file comes last and publishes its rows.
+    row = (name, part, changed["inserted"], changed["replaced"], lines.count() - changed["valid"], changed["labels"], changed["nulls"])
+    counted = spark.createDataFrame([row], "file_name string, part string, inserted bigint, replaced bigint, "
+                                           "rejected bigint, label_changes map<string,bigint>, null_changes bigint")
+    counted.withColumns({"arrived_at": arrived, "merged_at": merged}).coalesce(1).write.mode("append").parquet(f"{root}/merged_files")
+
+
+def _folder(name: Column, part: Column) -> Column:
+    return F.concat(F.lit("x"), F.hex(F.xxhash64(name, part)))
+
+
+def _sorted_by_file(lines: DataFrame, pending: DataFrame) -> DataFrame:
+    """The pending lines written out with a folder for each file, so that a merge reads only its own."""
+    path = new_work_dir(lines.sparkSession, "pending-lines")
+    own = lines.join(pending.select(FILE_NAME, PART), [FILE_NAME, PART], "left_semi")
+    placed = own.withColumn("_folder", _folder(F.col(FILE_NAME), F.col(PART)))
+    placed.write.partitionBy("_folder").parquet(path)
+    return lines.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def merge_files(spark: SparkSession, lines: DataFrame, landing: DataFrame, root: str,
+                merged_at: dt.datetime | None = None) -> DataFrame:
     """Merges the delivered lines of one or more files into silver and gold under root.
 
-    ``lines`` are delivered lines (text fields plus file_name); ``landing`` gives each
-    file's arrived_at.  Files already recorded as merged are skipped.  Returns the
-    per-file counts (file_name, arrived_at, merged_at, inserted, replaced, rejected),
-    which are also appended to the merged-files table.  Lines of a delivery that lands in
-    several parts name theirs in ``_part``; each part is merged and recorded by itself.
-    A file without an arrival time is an error: its place in the order is unknown.
+    ``lines`` are delivered lines (text fields plus file_name); ``landing`` gives each file's
+    arrived_at.  Files are merged one by one in order of arrival, then name, and those already
+    recorded are skipped.  Returns the counts of this call's files (file_name, arrived_at,
+    merged_at, inserted, replaced, rejected, ...), which the merged-files table keeps.  Lines
+    of a delivery that lands in several parts name theirs in ``_part``; each part is merged by
+    itself.  A file without an arrival time is an error: its place in the order is unknown.
     """
     merged_at = merged_at or utc_now()
-    paths = _tables(root)
-    done = merged_files(spark, root)
-    arrivals = landing.select(FILE_NAME, "arrived_at")
     lines = lines if PART in lines.columns else lines.withColumn(PART, F.col(FILE_NAME))
-    absent = lines.select(FILE_NAME).distinct().join(arrivals.where("arrived_at is not null"), FILE_NAME, "left_anti").take(5)
-    if absent:
-        raise ValueError(f"no arrival time for {[r[0] for r in absent]}")
-    tagged = lines.join(arrivals, on=FILE_NAME, how="left")
+    arrivals = landing.select(FILE_NAME, F.col("arrived_at").cast("timestamp_ntz").cast("string").alias("arrived_at"))
+    pending = lines.select(FILE_NAME, PART).distinct().join(arrivals, FILE_NAME, "left")
+    done = merged_files(spark, root)
     if done is not None:
-        merged = done.select(FILE_NAME, F.coalesce("part", FILE_NAME).alias(PART))
-        tagged = tagged.join(merged, on=[FILE_NAME, PART], how="left_anti")
-    parts = tagged.groupBy(FILE_NAME).agg(F.max(PART).alias("part"))
-    typed = type_lines(tagged, [FILE_NAME, "arrived_at"]).withColumns({
-        "ingestion_timestamp": F.lit(merged_at).cast("timestamp"),
-        "source_file": F.col(FILE_NAME),
-        "_arrived_at": F.col("arrived_at").cast("timestamp_ntz"),
-        "_file_name": F.col(FILE_NAME),
-    }).drop(FILE_NAME, "arrived_at")
-    versions = valid_silver_rows(typed).persist()
-    lines_per_file = typed.groupBy(F.col("_file_name").alias(FILE_NAME)).agg(F.count(F.lit(1)).alias("_lines"))
-    valid_per_file = versions.groupBy(F.col("_file_name").alias(FILE_NAME)).agg(F.count(F.lit(1)).alias("_valid"))
-
-    # A key's first file in this merge inserts it unless silver already had it; every
-    # other (key, file) pair replaces.
-    firsts = versions.groupBy("review_id").agg(F.min(F.struct(*[F.col(c) for c in ORDER])).alias("_first"))
-    previous = _silver_schema(spark, root)
-    if previous is not None:
-        # Versions that an interrupted merge of the same files left behind are not known yet.
-        earlier = previous.join(versions.select("_file_name").distinct(), "_file_name", "left_anti")
-        known = earlier.select("review_id").join(firsts.select("review_id"), on="review_id", how="left_semi") \
-            .distinct().withColumn("_known", F.lit(True))
-        firsts = firsts.join(known, on="review_id", how="left")
-    else:
-        firsts = firsts.withColumn("_known", F.lit(False))
-    per_key_file = versions.select("review_id", *ORDER).distinct().join(firsts, on="review_id", how="inner")
-    is_insert = ~F.coalesce(F.col("_known"), F.lit(False)) & (
-        F.struct(*[F.col(c) for c in ORDER]) == F.col("_first"))
-    outcome = per_key_file.groupBy(F.col("_file_name").alias(FILE_NAME)).agg(
-        F.count_if(is_insert).alias("inserted"),
-        F.count_if(~is_insert).alias("replaced"),
-    )
-
-    counts = (
-        lines_per_file.join(valid_per_file, on=FILE_NAME, how="left")
-        .join(outcome, on=FILE_NAME, how="left")
-        .join(arrivals, on=FILE_NAME, how="left")
-        .join(parts, on=FILE_NAME, how="left")
-        .select(
-            FILE_NAME,
-            F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"),
-            F.lit(merged_at).cast("timestamp").alias("merged_at"),
-            F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
-            F.coalesce("replaced", F.lit(0)).cast("bigint").alias("replaced"),
-            (F.col("_lines") - F.coalesce("_valid", F.lit(0))).cast("bigint").alias("rejected"),
-            "part",
-        )
-    )
-    # The counts compare against silver as it was before this merge: fix them first.
-    counts = counts.persist()
-    counts.count()
-
-    versions.write.mode("append").parquet(paths["silver"])
-
-    # Gold for every key this merge touched, from its newest silver version overall.
-    touched = versions.select("review_id").distinct()
-    newest = latest_versions(spark.read.parquet(paths["silver"]).join(touched, on="review_id", how="left_semi"))
-    gold_now = gold_rows(newest)
-    gold_versions = newest.select("review_id", *ORDER).join(gold_now, on="review_id", how="left") \
-        .withColumn("_removed", F.col("sentiment_label").isNull())
-    gold_versions.select(*GOLD_COLUMNS, *ORDER, "_removed").write.mode("append").parquet(paths["gold"])
-
-    # Recording the files comes last: a merge that stops before it is redone whole.
-    counts.write.mode("append").parquet(paths["files"])
-    counts.unpersist()
-    versions.unpersist()
-    return spark.read.schema(_FILE_LOG).parquet(paths["files"]).where(F.col("merged_at") == F.lit(merged_at).cast("timestamp"))
+        pending = pending.join(done.select(FILE_NAME, F.col("part").alias(PART)), [FILE_NAME, PART], "left_anti")
+    # One row per delivered file reaches the driver, never its lines.
+    parts = pending.orderBy(F.col("arrived_at").cast("timestamp_ntz"), FILE_NAME, PART).collect()
+    if absent := [r[FILE_NAME] for r in parts if r["arrived_at"] is None]:
+        raise ValueError(f"no arrival time for {absent[:5]}")
+    if len(parts) > 1:
+        lines = _sorted_by_file(lines, pending)
+    for r in parts:
+        own = lines.where((F.col(FILE_NAME) == r[FILE_NAME]) & (F.col(PART) == r[PART]))
+        if len(parts) > 1:
+            own = own.where(F.col("_folder") == _folder(F.lit(r[FILE_NAME]), F.lit(r[PART])))
+        _merge_part(spark, own, r[FILE_NAME], r[PART], r["arrived_at"], root, merged_at)
+    log = merged_files(spark, root)
+    if log is None:
+        return spark.createDataFrame([], _FILE_LOG)
+    return log.where(F.col("merged_at") == F.lit(merged_at).cast("timestamp"))
 
 
 def refresh_manifest(spark: SparkSession, root: str, created_at: dt.datetime | None = None) -> DataFrame:
-    """Appends the current gold manifest with its quality scores to the manifest table; returns it."""
-    created_at = created_at or utc_now()
-    m = scored_manifest(current_gold(spark, root), created_at)
-    m.write.mode("append").parquet(_tables(root)["manifest"])
-    return m
-
+    """Appends the current gold manifest with its quality scores to the manifest table; returns it.
 
+    It is added up from the changes that the merged files recorded.
+    """
+    log = merged_files(spark, root)
+    if log is None:
+        log = spark.createDataFrame([], _FILE_LOG)
+    counts = log.select(F.explode("label_changes").alias("sentiment_label", "reviews")).groupBy("sentiment_label").agg(
+        F.sum("reviews").alias("reviews")).where("reviews > 0")
+    nulls = log.agg(F.coalesce(F.sum("null_changes"), F.lit(0))).first()[0]
+    current = manifest_of_counts(counts, nulls, len(GOLD_COLUMNS), created_at or utc_now())
+    current.write.mode("append").parquet(f"{root}/gold_manifests")
+    return current
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Starts a new generation of both change tables that holds the current versions only.
+
+    Run it between merges.  The new generation counts once both tables are written; older ones
+    stay on disk for readers that have begun, until whoever owns the folder removes them.
+    """
+    generation = uuid.uuid4().hex[:12]
+    for table in ("silver", "gold"):
+        _current(spark, root, table).write.parquet(f"{root}/{table}_changes/{generation}")
+    spark.createDataFrame([(generation, utc_now())], _GENERATIONS).coalesce(1).write.mode("append").parquet(f"{root}/generations")

@@ -1,12 +1,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.config import RAW_COLUMNS
+from reviewlake.operators import quality
 from reviewlake.streaming import files, merge
 
-from helpers import line, lines_frame
+from helpers import as_sorted, line, lines_frame
 
 HEADER = "\t".join(RAW_COLUMNS)
 
@@ -71,19 +73,27 @@ def test_stream_daily_counts_watermark(spark, scratch):
         [_row("R6", "2015-06-01")],
         [_row("R7", "2015-05-01"), _row("R8", "2015-05-02", "UK")],  # 05-01 is 31 days back: late
     ]
-    query = None
+    query = days = None
     try:
         for i, rows in enumerate(batches):
             _write(landing, f"reviews_{i}.tsv", rows)
-            if query is None:
+            if i in (0, 2):  # the third file is taken by restarted queries
+                if query is not None:
+                    query.stop()
+                    days.stop()
                 query = files.start_daily_counts(spark, landing, table, checkpoint)
+                days = files.start_day_log(spark, landing, f"{scratch}/days", f"{scratch}/days-checkpoint")
             query.processAllAvailable()
+            days.processAllAvailable()
     finally:
-        if query is not None:
-            query.stop()
+        for started in (query, days):
+            if started is not None:
+                started.stop()
     got = {(str(r[0]), r[1]): r[2] for r in files.daily_counts(spark, table).collect()}
     assert got == {("2015-03-01", "US"): 2, ("2015-03-31", "US"): 1, ("2015-06-01", "US"): 1,
                    ("2015-05-02", "UK"): 1}
+    late = {r[0]: tuple(r)[1:] for r in files.logged_late_rows(spark, f"{scratch}/days").collect()}
+    assert late == {"reviews_0.tsv": (2, 0, 0), "reviews_1.tsv": (3, 1, 1), "reviews_2.tsv": (1, 0, 0), "reviews_3.tsv": (2, 1, 0)}
 
 
 def test_stream_bronze_takes_each_file_once(spark, scratch):
@@ -105,7 +115,12 @@ def test_stream_bronze_takes_each_file_once(spark, scratch):
         query.stop()
     bronze = spark.read.parquet(out)
     assert bronze.count() == 6
-    per_file = {r["file_name"]: r["rows"] for r in files.bronze_file_log(bronze).collect()}
+    log = files.start_file_log(spark, out, f"{scratch}/log", f"{scratch}/log-checkpoint")
+    try:
+        log.processAllAvailable()
+    finally:
+        log.stop()
+    per_file = {r["file_name"]: r["rows"] for r in files.file_log(spark, f"{scratch}/log").collect()}
     assert per_file == {"reviews_0.tsv": 2, "reviews_1.tsv": 2, "reviews_2.tsv": 2}
 
 
@@ -132,6 +147,8 @@ def test_gold_stream_keeps_every_part_and_learns_of_new_arrivals(spark, scratch)
             query.stop()
     gold = {r["review_id"]: str(r["review_date"]) for r in merge.current_gold(spark, root).collect()}
     assert gold == {"R1": "2015-02-02", "R2": "2015-01-01", "R3": "2015-01-01", "R4": "2015-01-01"}
+    totals = [r["total_rows"] for r in spark.read.parquet(f"{root}/gold_manifests").orderBy("created_at").collect()]
+    assert totals == [2, 4, 4]
 
 
 def test_sixteenth_field_is_no_file_name(spark, scratch):
@@ -146,14 +163,45 @@ def test_sixteenth_field_is_no_file_name(spark, scratch):
     assert [r["file_name"] for r in spark.read.parquet(out).collect()] == ["reviews_0.tsv"]
 
 
-def test_rerun_of_a_stopped_merge_logs_the_same_counts(spark, scratch, monkeypatch):
-    lines = lines_frame(spark, [line(review_id="R1", file_name="f1"), line(review_id="R2", file_name="f1")])
-    landing, root = _landing_table(spark, ["f1"]), f"{scratch}/lake"
+def test_stopped_merge_shows_nothing_and_resumes_at_its_file(spark, scratch, monkeypatch):
+    lines = lines_frame(spark, [line(review_id="R1", file_name="f1"), line(review_id="R1", file_name="f2"),
+                                line(review_id="R2", file_name="f2")])
+    landing, root = _landing_table(spark, ["f1", "f2"]), f"{scratch}/lake"
+    merge.merge_files(spark, lines.where("file_name = 'f1'"), landing, root)
     with monkeypatch.context() as stopped:
-        stopped.setattr(merge, "gold_rows", lambda _: 1 / 0)  # stops after silver was appended
-        try:
+        stopped.setattr(merge, "gold_rows", lambda *_, **__: 1 / 0)  # stops after silver was appended
+        with pytest.raises(ZeroDivisionError):
             merge.merge_files(spark, lines, landing, root)
-        except ZeroDivisionError:
-            pass
-    counts = merge.merge_files(spark, lines, landing, root).first()
-    assert (counts["inserted"], counts["replaced"], counts["rejected"]) == (2, 0, 0)
+    assert [r["source_file"] for r in merge.current_silver(spark, root).collect()] == ["f1"]
+    rerun = merge.merge_files(spark, lines, landing, root).collect()
+    assert [(r["file_name"], r["inserted"], r["replaced"], r["rejected"]) for r in rerun] == [("f2", 1, 1, 0)]
+
+
+def test_manifest_from_changes_equals_gold_and_compaction_changes_nothing(spark, scratch):
+    landing, root = _landing_table(spark, ["f1", "f2", "f3"]), f"{scratch}/lake"
+    deliveries = {
+        "f3": [line(review_id="R1", star_rating="1"), line(review_id="R4", total_votes="")],
+        "f1": [line(review_id="R1"), line(review_id="R2", star_rating="3"), line(review_id="R3", total_votes="")],
+        "f2": [line(review_id="R2", review_body=" tiny "), line(review_id="R3", star_rating="2")],
+    }  # f3 is merged before the files that arrived earlier
+    for name, rows in deliveries.items():
+        merge.merge_files(spark, lines_frame(spark, [r | {"file_name": name} for r in rows]), landing, root)
+        at = dt.datetime(2024, 1, 2)
+        kept = merge.refresh_manifest(spark, root, at).collect()
+        assert as_sorted(kept) == as_sorted(quality.scored_manifest(merge.current_gold(spark, root), at).collect())
+        before = sorted(map(str, merge.current_gold(spark, root).collect()))
+        merge.compact(spark, root)
+        assert sorted(map(str, merge.current_gold(spark, root).collect())) == before
+
+
+def test_merge_reads_only_short_columns_of_the_history(spark, scratch):
+    lines = lines_frame(spark, [line(review_id="R1", file_name="f1")])
+    root = f"{scratch}/lake"
+    merge.merge_files(spark, lines, _landing_table(spark, ["f1"]), root)
+    read = []
+    collect = type(lines).collect
+    with pytest.MonkeyPatch.context() as watched:
+        watched.setattr(type(lines), "collect", lambda df: read.append(df._jdf.queryExecution().toString()) or collect(df))
+        merge.merge_files(spark, lines.withColumn("file_name", F.lit("f2")), _landing_table(spark, ["f1", "f2"]), root)
+    history = [s for plan in read for s in plan.splitlines() if "FileScan" in s and "_removed" in s]
+    assert history and not any("clean_text" in s for s in history)
