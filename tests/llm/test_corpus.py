@@ -116,6 +116,23 @@ def test_table_numbers_follow_the_seating_distribution():
     assert (language_model.draw_tables(np.array([100_000]), np.array([0.5]), ways, rng) < 100_000).all()
 
 
+@pytest.mark.parametrize("pull", [1.0, 10.0, 100.0, 1600.0])
+def test_table_numbers_of_frequent_words_follow_the_same_distribution(pull):
+    count, d = 4000, language_model.DISCOUNT
+    ways = np.full(count + 2, -np.inf)
+    ways[1] = 0.0
+    t = np.arange(1, count + 1)
+    for n in range(1, count):
+        stay = np.log(np.maximum(n - t * d, 1e-300))
+        ways[1:-1] = np.where(t <= n + 1, np.logaddexp(ways[:-2], np.where(t <= n, ways[1:-1] + stay, -np.inf)), -np.inf)
+    weight = ways[1:-1] + t * np.log(pull)
+    chance = np.exp(weight - weight.max())
+    mean = chance @ t / chance.sum()
+    spread = np.sqrt(chance @ (t - mean) ** 2 / chance.sum())
+    tables = language_model.draw_tables(np.full(20_000, count), np.full(20_000, pull), language_model._seating_weights(), np.random.default_rng(1))
+    assert abs(tables.mean() - mean) < 0.05 * spread and tables.std() == pytest.approx(spread, rel=0.05)
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 17, 100])
 def test_permutation_reaches_every_place_once(spark, count):
     places = [r[0] for r in spark.range(count).select(shards.permuted(F.col("id"), count, 9)).collect()]
