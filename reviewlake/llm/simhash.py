@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake.llm.columns import write_and_read
 from reviewlake.llm.components import connected_components
@@ -52,15 +53,16 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and the 64-bit fingerprint (as a signed long) of every row."""
+    """All columns but the text, and the 64-bit fingerprint (as a signed long) of every row."""
+    fields = docs.drop("text", "fingerprint").schema.fields
+    names = [f.name for f in fields]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch["text"]), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(prints.view(np.int64))], [*names, "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(convert, "doc_id long, fingerprint long")
+    return docs.select(*names, "text").mapInArrow(convert, T.StructType([*fields, T.StructField("fingerprint", T.LongType())]))
 
 
 def _bit_planes(prints: np.ndarray) -> np.ndarray:
@@ -192,6 +194,12 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct()
 
 
+def _with_roots(classes: DataFrame, radius: int) -> DataFrame:
+    """Adds to each distinct fingerprint the `root` that it shares with all its near copies."""
+    roots = connected_components(fingerprint_links(classes, radius)).withColumnRenamed("vertex", "fingerprint")
+    return classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -199,21 +207,24 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -
     in `radius` bits or fewer.  Texts without words have fingerprint 0 and link like others.
     Null ids are kept and never name a component unless it has no other.
     """
-    rows = write_and_read(with_fingerprints(docs, shingle), "fingerprints")
+    rows = write_and_read(with_fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle), "fingerprints")
     classes = write_and_read(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
-    roots = connected_components(fingerprint_links(classes, radius)).withColumnRenamed("vertex", "fingerprint")
-    rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _with_roots(classes, radius)
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return rows.join(named, "fingerprint").select("doc_id", digits, "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The documents without near copies: of each component the row with the smallest doc_id.
+    """The documents without near copies: of each group one row, with the smallest doc_id there.
 
-    All columns pass through.  Rows that repeat the surviving doc_id are dropped as well.
+    All columns pass through.  Rows are told apart by a key of their own, so different texts
+    stay even where ids are null or repeated.
     """
-    survivors = near_copies(docs, shingle, radius).groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
-    kept = survivors.select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    # The keys depend on how rows are dealt out, so they are written before anything reads them.
+    keyed = write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").cast("long").alias("doc_id"), "_row")
+    prints = with_fingerprints(keyed.select("doc_id", "_row", "text"), shingle)
+    classes = write_and_read(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), "fingerprint-classes")
+    survivors = _with_roots(classes, radius).groupBy("root").agg(F.min("first").alias("first"))
+    return keyed.join(survivors.select("first._row"), "_row", "left_semi").select(*docs.columns)

@@ -97,6 +97,15 @@ def test_near_copies_are_grouped_and_reduced_to_one(documents):
     assert simhash.near_copies(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_where_ids_are_null_or_repeated(documents):
+    rng = random.Random(12)
+    texts = [prose(rng, 80) for _ in range(6)]
+    ids = [None, None, None, 7, 7, 8]
+    docs = documents([(i, t, "web") for i, t in zip(ids, texts)] + [(None, texts[3], "web"), (9, texts[0], "web")])
+    kept = [(r["doc_id"], r["text"]) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(9, texts[0]), *zip(ids[1:], texts[1:])], key=str)
+
+
 def test_language_model_beats_word_counts_on_unseen_texts(documents):
     rng = random.Random(3)
     texts = [prose(rng, 60, words) for _ in range(150) for words in ("un deux trois rouge vert".split(), "one two three red green".split())]
