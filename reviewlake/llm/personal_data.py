@@ -33,7 +33,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
 SPELLED_EMAIL = re.compile(r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+\x20?[\[(]at[\])]\x20?[a-z0-9-]{1,63}+(?:\x20?(?:[\[(]dot[\])]|\.)\x20?[a-z]{2,63}+)+")
-SECRET = re.compile(r"(?i)(?<![a-z])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\x20?[=:]\x20?\"?([a-z0-9_/+-]{12,256}+)")
+SECRET = re.compile(r"(?i)(?<![a-z])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\x20?[=:]\x20?\"?([a-z0-9_/+-]{12,}+)")
 #: Words that announce a kind of data, and first digits of card numbers by network.
 ANNOUNCING = {
     "email": ("mail", "contact", "write", "@"), "ip": ("ip", "host", "server", "address"),

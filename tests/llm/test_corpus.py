@@ -227,6 +227,13 @@ def test_address_parts_may_have_thousands_of_zeros():
     assert personal_data.strict_spans(text)[0] == [("ip", 0, len(text))]
 
 
+def test_long_keys_are_found_whole():
+    # A made-up key.
+    key = "a1b2c3d4e5" * 100
+    text = f"token={key} end"
+    assert personal_data.candidates(text, *personal_data.strict_spans(text)) == [("secret", 6, 6 + len(key))]
+
+
 def test_candidates_overlap_neither_certain_spans_nor_each_other():
     rng = random.Random(4)
     # Made-up pieces of numbers, keys and addresses.
