@@ -105,7 +105,7 @@ def candidates(text: str, certain: list[Span], failed: list[Span]) -> list[Span]
         found += [("phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
     if "=" in text or ":" in text:
         found += [("secret", *m.span(1)) for m in SECRET.finditer(text)]
-    if "at" in text and ("(" in text or "[" in text):
+    if ("(" in text or "[" in text) and "at" in text.lower():
         found += [("email", *m.span()) for m in SPELLED_EMAIL.finditer(text)]
     covered = union_of(certain)
     starts = [a for a, _ in covered]

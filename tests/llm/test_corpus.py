@@ -234,6 +234,12 @@ def test_long_keys_are_found_whole():
     assert personal_data.candidates(text, *personal_data.strict_spans(text)) == [("secret", 6, 6 + len(key))]
 
 
+def test_spelled_out_addresses_are_found_in_capitals():
+    # A made-up address.
+    text = "JO (AT) MAIL.COM"
+    assert personal_data.candidates(text, [], []) == [("email", 0, len(text))]
+
+
 def test_candidates_overlap_neither_certain_spans_nor_each_other():
     rng = random.Random(4)
     # Made-up pieces of numbers, keys and addresses.
