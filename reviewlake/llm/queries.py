@@ -11,9 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import bpe, language_model, minhash, mixing, neighbours, personal_data, rules, shards, simhash, toxicity
+from reviewlake.llm import bpe, language_model, minhash, mixing, neighbours, personal_data, rules, search, shards, simhash, token_counts, toxicity
 
 SHARDS = 16
+#: Longest text, in tokens, that fits a training window.
+WINDOW = 4096
+RANKS = 20
 SEED = 20
 
 
@@ -100,3 +103,23 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(of_kind(k) for k in ("email", "ip", "card", "phone")),
         F.sha2(F.encode(_written_out(F.col("certain_spans")), "UTF-8"), 256).alias("base_sha256"), _written_out(F.col("spans")).alias("spans"),
     )
+
+
+def piece_vocabulary_path() -> str:
+    """The SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def text_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every text, and whether it is too long for a training window."""
+    text = F.coalesce("text", F.lit(""))
+    vocabulary = token_counts.PieceVocabulary.read(piece_vocabulary_path())
+    counted = _table(spark, tables_dir, "documents").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_counts.token_count("text", vocabulary).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > WINDOW)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, best first."""
+    found = search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), RANKS)
+    return found.withColumnRenamed("query_id", "item_id")
