@@ -11,8 +11,10 @@ from reviewlake.functions.labels import label_from_rating
 from reviewlake.jobs import tables
 from reviewlake.operators import conform, quality
 from reviewlake.operators.dedup import SILVER_PREFERENCE, keep_one_per_key
-from reviewlake.plans.layers import silver_from_bronze, valid_silver_rows
-from reviewlake.sources.layers import utc_now
+from reviewlake.operators.quarantine import rejected_lines
+from reviewlake.plans.layers import silver_from_bronze
+from reviewlake.session import new_work_dir
+from reviewlake.sources.layers import utc_now, write_layer
 
 
 def typed_raw_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +144,7 @@ def gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.gold(spark, tables_dir)
 
 
-def valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver-typed rows passing both filters, before deduplication."""
-    return valid_silver_rows(tables.bronze(spark, tables_dir))
+def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines that silver rejects, with the reasons, written as a quarantine layer."""
+    rejected = rejected_lines(tables.delivered_lines(spark, tables_dir))
+    return spark.read.parquet(write_layer(rejected, new_work_dir(spark, "quarantine"), "quarantine"))

@@ -114,24 +114,47 @@ naive_bayes_scores AS (
     GROUP BY a.alpha, gd.review_id, gd.sentiment_label)
 )
 ,
+deliveries AS (
+  SELECT marketplace, customer_id, review_id, product_id, product_parent, product_title, product_category,
+         CAST(star_rating AS FLOAT) AS star_rating, helpful_votes, total_votes,
+         coalesce(vine = 'Y', false) AS vine, coalesce(verified_purchase = 'Y', false) AS verified_purchase,
+         review_headline, review_body, review_date, file_name, arrived_at
+  FROM typed_reviews LEFT JOIN landing_files USING (file_name)
+  WHERE review_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL
+    AND star_rating IS NOT NULL AND review_date IS NOT NULL AND review_body IS NOT NULL
+    AND star_rating BETWEEN 1 AND 5
+),
 merged_silver AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT v.*, f.arrived_at, row_number() OVER (
-      PARTITION BY v.review_id
-      ORDER BY f.arrived_at DESC NULLS LAST, v.file_name DESC NULLS LAST,
-               v.marketplace DESC NULLS LAST, v.customer_id DESC NULLS LAST, v.product_id DESC NULLS LAST,
-               v.product_parent DESC NULLS LAST, v.product_title DESC NULLS LAST, v.product_category DESC NULLS LAST,
-               v.star_rating DESC NULLS LAST, v.helpful_votes DESC NULLS LAST, v.total_votes DESC NULLS LAST,
-               v.vine DESC NULLS LAST, v.verified_purchase DESC NULLS LAST, v.review_headline DESC NULLS LAST,
-               v.review_body DESC NULLS LAST, v.review_date DESC NULLS LAST) AS rn
-    FROM (SELECT marketplace, customer_id, review_id, product_id, product_parent, product_title, product_category,
-                 CAST(star_rating AS FLOAT) AS star_rating, helpful_votes, total_votes,
-                 coalesce(vine = 'Y', false) AS vine, coalesce(verified_purchase = 'Y', false) AS verified_purchase,
-                 review_headline, review_body, review_date, file_name
-          FROM typed_reviews
-          WHERE review_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL
-            AND star_rating IS NOT NULL AND review_date IS NOT NULL AND review_body IS NOT NULL
-            AND star_rating BETWEEN 1 AND 5) v
-    LEFT JOIN landing_files f USING (file_name))
+    SELECT *, row_number() OVER (
+      PARTITION BY review_id
+      ORDER BY arrived_at DESC NULLS LAST, file_name DESC NULLS LAST, total_votes DESC NULLS LAST, marketplace DESC NULLS LAST,
+             customer_id DESC NULLS LAST, product_id DESC NULLS LAST, product_parent DESC NULLS LAST, product_title DESC NULLS LAST,
+             product_category DESC NULLS LAST, star_rating DESC NULLS LAST, helpful_votes DESC NULLS LAST, vine DESC NULLS LAST,
+             verified_purchase DESC NULLS LAST, review_headline DESC NULLS LAST, review_body DESC NULLS LAST, review_date DESC NULLS LAST) AS rn
+    FROM deliveries)
   WHERE rn = 1
+),
+gold_before AS (
+  SELECT review_id, product_id, customer_id,
+         translate(regexp_replace(lower(regexp_replace(review_body, '[ \t\n\x0B\f\r]+', ' ', 'g')), '<[^>]+>', '', 'g'),
+                   '“”«»„‟', '""""""') AS clean_text,
+         CASE WHEN star_rating <= 2 THEN 'negative' WHEN star_rating = 3 THEN 'neutral' ELSE 'positive' END AS sentiment_label,
+         CAST(star_rating AS INTEGER) AS star_rating, review_date, helpful_votes, total_votes, verified_purchase
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY review_id
+          ORDER BY arrived_at DESC NULLS LAST, file_name DESC NULLS LAST, total_votes DESC NULLS LAST, marketplace DESC NULLS LAST,
+             customer_id DESC NULLS LAST, product_id DESC NULLS LAST, product_parent DESC NULLS LAST, product_title DESC NULLS LAST,
+             product_category DESC NULLS LAST, star_rating DESC NULLS LAST, helpful_votes DESC NULLS LAST, vine DESC NULLS LAST,
+             verified_purchase DESC NULLS LAST, review_headline DESC NULLS LAST, review_body DESC NULLS LAST, review_date DESC NULLS LAST) AS rn
+        FROM deliveries WHERE coalesce(arrived_at < TIMESTAMP '2015-06-01 00:00:00', true))
+  WHERE rn = 1 AND length(trim(review_body, ' ')) > 5
+),
+gold_after AS (
+  SELECT review_id, product_id, customer_id,
+         translate(regexp_replace(lower(regexp_replace(review_body, '[ \t\n\x0B\f\r]+', ' ', 'g')), '<[^>]+>', '', 'g'),
+                   '“”«»„‟', '""""""') AS clean_text,
+         CASE WHEN star_rating <= 2 THEN 'negative' WHEN star_rating = 3 THEN 'neutral' ELSE 'positive' END AS sentiment_label,
+         CAST(star_rating AS INTEGER) AS star_rating, review_date, helpful_votes, total_votes, verified_purchase
+  FROM merged_silver WHERE length(trim(review_body, ' ')) > 5
 )

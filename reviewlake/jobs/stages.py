@@ -3,23 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlake.jobs import tables
 from reviewlake.plans import stages
 from reviewlake.session import new_work_dir
-from reviewlake.sources.layers import read_run_log
+from reviewlake.sources.layers import read_layer, read_run_log
 
 
 def _lake(spark: SparkSession) -> stages.Lake:
     return stages.Lake(root=new_work_dir(spark, "lake"))
 
 
-def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze and silver from the delivered lines, then the gold stage with its metrics and log."""
+def _ingested(spark: SparkSession, tables_dir: str) -> stages.Lake:
+    """A fresh lake whose bronze layer holds the delivered lines."""
     lake = _lake(spark)
     source = tables.table_path(tables_dir, "raw_reviews")
     stages.bronze_ingest(spark, source, lake, lines=tables.delivered_lines(spark, tables_dir))
+    return lake
+
+
+def bronze_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validation stage over bronze: its profile, with null counts, schema and log written beside it."""
+    return stages.bronze_validation(spark, _ingested(spark, tables_dir))
+
+
+def recorded_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze's schema as the validation stage recorded it, next to the schema document in its log."""
+    lake = _ingested(spark, tables_dir)
+    stages.bronze_validation(spark, lake)
+    return read_layer(spark, lake.root, "bronze_schema")
+
+
+def silver_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver stage over bronze: typed, complete, in-range rows, one per review."""
+    return stages.silver_refine(spark, _ingested(spark, tables_dir))
+
+
+def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze and silver from the delivered lines, then the gold stage with its metrics and log."""
+    lake = _ingested(spark, tables_dir)
     stages.silver_refine(spark, lake)
     return stages.gold_build(spark, lake)
 
@@ -38,7 +60,3 @@ def pipeline_over_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _lake(spark)
     source = tables.table_path(tables_dir, "raw_reviews")
     return stages.run_reviews_pipeline(spark, source, lake, lines=tables.delivered_lines(spark, tables_dir))
-
-
-def stage_log_keys(log: DataFrame) -> DataFrame:
-    return log.select("run_name", "kind", "key").orderBy("run_name", "key").withColumn("n", F.lit(1))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlake.functions import text
 from reviewlake.jobs import tables
@@ -48,7 +47,3 @@ def special_chars_stripped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A handful of gold rows (review_id, clean_text, sentiment_label) for a quick look."""
     return tables.gold(spark, tables_dir).select("review_id", "clean_text", "sentiment_label").limit(n)
-
-
-def with_text_stats(df: DataFrame) -> DataFrame:
-    return df.withColumn("n_chars", F.char_length("clean_text"))

@@ -13,8 +13,6 @@ raw count x idf, scaled to unit L2 length.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
@@ -55,11 +53,18 @@ def ngram_rows(df: DataFrame, key: str = "review_id", text: str = "clean_text")
 
 
 def document_term_counts(df: DataFrame, key: str = "review_id", text: str = "clean_text") -> DataFrame:
-    """(key, term, count): occurrences of each term in each row."""
-    terms = with_terms(df.select(key, text), text)
-    return terms.select(key, F.explode("terms").alias("term")).groupBy(key, "term").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    """(key, term, count): occurrences of each term in each row.
+
+    A row's terms are sorted and their runs counted where the row lies, so nothing is shuffled.
+    """
+    terms = with_terms(df.select(key, text), text).select(key, F.array_sort("terms").alias("_sorted"))
+    is_start = lambda i: (i == 0) | (F.get("_sorted", i) != F.get("_sorted", i - 1))
+    places = F.when(F.size("_sorted") > 0, F.sequence(F.lit(0), F.size("_sorted") - 1)).otherwise(F.array().cast("array<int>"))
+    runs = terms.withColumn("_starts", F.filter(places, is_start))
+    counted = F.transform("_starts", lambda start, i: F.struct(
+        F.get("_sorted", start).alias("term"),
+        (F.coalesce(F.get("_starts", i + 1), F.size("_sorted")) - start).cast("bigint").alias("count")))
+    return runs.select(key, F.inline(counted))
 
 
 def term_totals(df: DataFrame, text: str = "clean_text") -> DataFrame:
@@ -169,11 +174,6 @@ def fit_featurizer(fit: DataFrame, max_features: int = MAX_FEATURES, key: str =
     return featurizer(terms, idf, text)
 
 
-def expected_idf(n_rows: int, document_count: int) -> float:
-    """The idf formula in plain Python, for checks."""
-    return math.log((1 + n_rows) / (1 + document_count)) + 1
-
-
 def _misra_gries(k: int):
     """Per-partition Misra-Gries summary with k counters over arrays of terms.
 

@@ -22,6 +22,7 @@ from reviewlake.plans.layers import bronze_from_lines, gold_from_silver, silver_
 from reviewlake.sources.landing import read_landing_tsv
 from reviewlake.sources.layers import (
     append_run_log,
+    layer_path,
     log_rows,
     new_run_id,
     read_layer,
@@ -70,10 +71,11 @@ def bronze_validation(spark: SparkSession, lake: Lake) -> DataFrame:
     """Profiles bronze without rejecting data; stores null counts and the schema beside it.
 
     Logs row_count, column_count, distinct_reviews, distinct_products and
-    duplicate_reviews (metrics), the date range, the column list and the schema
-    document (params).  Returns the one-row profile.
+    duplicate_reviews (metrics), the date range, the layer's path, its column list and its
+    schema document (params).  Returns the one-row profile.
     """
-    bronze = read_layer(spark, lake.root, "bronze")
+    bronze_path = layer_path(spark, lake.root, "bronze")
+    bronze = spark.read.parquet(bronze_path)
     profile_path = write_layer(quality.bronze_profile(bronze, BRONZE_COLUMNS), lake.root, "bronze_profile")
     write_layer(quality.null_counts(bronze), lake.root, "bronze_null_counts")
     write_layer(schema_rows(spark, bronze), lake.root, "bronze_schema")
@@ -82,13 +84,14 @@ def bronze_validation(spark: SparkSession, lake: Lake) -> DataFrame:
         "*",
         F.col("min_review_date").cast("string").alias("min_review_date_text"),
         F.col("max_review_date").cast("string").alias("max_review_date_text"),
+        F.lit(bronze_path).alias("bronze_path"),
         F.lit(",".join(bronze.columns)).alias("columns"),
         F.lit(bronze.schema.json()).alias("schema"),
     ).withColumnsRenamed({"min_review_date": "_lo", "max_review_date": "_hi"}).withColumnsRenamed(
         {"min_review_date_text": "min_review_date", "max_review_date_text": "max_review_date"}
     )
     metrics = ["row_count", "column_count", "distinct_reviews", "distinct_products", "duplicate_reviews"]
-    params = ["min_review_date", "max_review_date", "columns", "schema"]
+    params = ["min_review_date", "max_review_date", "bronze_path", "columns", "schema"]
     append_run_log(log_rows(values, new_run_id(), "bronze_validation", metrics, params), lake.run_log)
     return profile
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,12 +46,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/reviewlake/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def to_local_path(path: str) -> str:
-    """Strips a file: scheme so local paths can be handed to Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -184,7 +184,7 @@ def start_gold_stream(spark: SparkSession, landing: str, landing_files: Callable
     """
 
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
-        merge.merge_files(spark, lines, landing_files(), root)
+        merge.merge_files(spark, lines, landing_files(), root, arrival_required=True)
         merge.refresh_manifest(spark, root)
         if (batch_id + 1) % compact_every == 0:
             merge.compact(spark, root)

@@ -1,34 +1,38 @@
-"""Upserting delivered files into silver and gold by review_id.
+"""Merging delivered files into silver and gold by review_id, with every version kept.
 
-Silver and gold are kept as append-only change tables.  Every merged file appends its valid
-rows to both, tagged with the file's delivery order (arrived_at, file_name); the current table
-is the newest version of each key in that order.  A row that fails gold's rules is a removal
-marker there.  So
+All deliveries live in one append-only change table.  Every merged file appends its distinct valid
+rows, tagged with the delivery order: arrival time, file name, part of the file, and place among the
+file's rows for the key.  A row also holds its cleaned text and label, unless gold's rules reject it.
+Silver and gold are the newest row of each key in that order, now or as of any past date.  So
 
 * a re-delivered review replaces the earlier one, whatever order files are merged in, and an
   invalid row neither inserts nor replaces;
-* a merge writes its own file's rows and no others.  Of the history it reads only the short
-  columns that tell which keys are known and what gold counted for them;
-* files are merged one by one and recorded last, in one append.  Only recorded files are
-  visible, so a merge that stops halfway shows nothing, and its rerun goes on at that file;
-* gold's totals are kept as changes in those records, so the manifest never reads gold.
-
-`compact` writes the current versions to a new generation of both tables, which bounds the
-history that readers and later merges see.  Nothing is deleted or rewritten in place.
+* the versions of a review and their periods of validity can be read off the same table;
+* a merge writes its own file's rows and no others.  Files are recorded one by one, each after its
+  rows are written.  Only recorded files are visible, so a merge that stops halfway shows nothing, and its rerun goes
+  on at that file;
+* what files changed is counted once for all files of a merge, from short columns of the history.
+  Gold's totals are added up from those counts, so the manifest never reads gold.
+
+`compact` rewrites the table into few large files.  Nothing is deleted or changed in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlake.config import BRONZE_COLUMNS, FILE_NAME, GOLD_COLUMNS
-from reviewlake.operators.conform import gold_rows, usable_text
+from reviewlake.config import BRONZE_COLUMNS, FILE_NAME, GOLD_COLUMNS, RAW_COLUMNS
+from reviewlake.functions.labels import label_from_rating
+from reviewlake.functions.text import clean_text
+from reviewlake.operators.conform import truncate_rating, usable_text
 from reviewlake.operators.quality import manifest_of_counts
 from reviewlake.plans.layers import valid_silver_rows
 from reviewlake.session import new_work_dir
@@ -36,195 +40,270 @@ from reviewlake.sources.landing import type_lines
 from reviewlake.sources.layers import utc_now
 
 SILVER_COLUMNS = BRONZE_COLUMNS  # names; silver types differ from bronze
+VALUES = [c for c in RAW_COLUMNS if c != "review_id"]
 # Names the part of a delivery that a line came in; a delivery merged whole is its own part.
 PART = "_part"
-ORDER = ["_arrived_at", "_file_name", PART]
-# _rows: how many valid lines the part had for the key, of which one became its version.
-TAGS = [*ORDER, "_rows"]
+# Delivery order.  _place orders different rows of one file for a key: by votes, then the other columns.
+ORDER = ["_arrived_at", "_file_name", PART, "_place"]
+WITHIN_FILE = ["total_votes", *(c for c in VALUES if c != "total_votes")]
+# Tells the rows of a recorded merge from those of an attempt that was stopped.
+ATTEMPT = "_attempt"
 FIRST_GENERATION = "first"
-
-_FILE_LOG = (
-    "file_name string, part string, arrived_at timestamp_ntz, merged_at timestamp, inserted bigint, "
-    "replaced bigint, rejected bigint, label_changes map<string,bigint>, null_changes bigint"
+# Files whose rows are appended at the same time.
+FILES_AT_ONCE = 4
+
+_FILE_KEY = ["file_name", "part"]
+_FILES = "file_name string, part string, arrived_at timestamp_ntz, merged_at timestamp, sequence bigint, lines bigint, attempt string"
+_COUNTS = (
+    "file_name string, part string, inserted bigint, replaced bigint, rejected bigint, "
+    "label_changes map<string,bigint>, null_changes bigint"
 )
 _GENERATIONS = "generation string, created_at timestamp"
 
 
-def _written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The table at a path, or None if nothing has been written there yet."""
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at a path; no rows if nothing has been written there yet."""
     try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return spark.createDataFrame([], schema)
         raise
 
 
-def merged_files(spark: SparkSession, root: str) -> DataFrame | None:
-    """One row per merged part of a delivery, with its counts; None before the first merge."""
-    return _written(spark, f"{root}/merged_files", _FILE_LOG)
+def _recorded(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, f"{root}/merged_files", _FILES)
 
 
-def _changes_path(spark: SparkSession, root: str, table: str) -> str:
-    generations = _written(spark, f"{root}/generations", _GENERATIONS)
-    newest = generations and generations.orderBy(F.col("created_at").desc(), "generation").first()
-    return f"{root}/{table}_changes/{newest['generation'] if newest else FIRST_GENERATION}"
+def _counted(spark: SparkSession, root: str) -> DataFrame:
+    # A count that was repeated after a stop is the same again.
+    return _written(spark, f"{root}/merge_counts", _COUNTS).dropDuplicates(_FILE_KEY)
 
 
-def _recorded_changes(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """The change table without rows of files whose merge has not been finished."""
-    done = merged_files(spark, root)
-    if done is None:
-        return None
-    files = done.select(F.col(FILE_NAME).alias("_file_name"), F.col("part").alias(PART)).distinct()
-    return spark.read.parquet(_changes_path(spark, root, table)).join(files, ["_file_name", PART], "left_semi")
+def merged_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per merged part of a delivery, with the keys it inserted and replaced and the lines it rejected."""
+    return _recorded(spark, root).join(_counted(spark, root), _FILE_KEY, "left")
 
 
-def latest_versions(changes: DataFrame, key: str = "review_id") -> DataFrame:
-    """The newest version of each key by delivery order."""
-    others = [c for c in changes.columns if c != key]
-    version = F.struct(*ORDER, *[c for c in others if c not in ORDER])
-    picked = changes.groupBy(key).agg(F.max(version).alias("_v"))
-    return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
+def _changes_path(spark: SparkSession, root: str) -> str:
+    newest = _written(spark, f"{root}/generations", _GENERATIONS).orderBy(F.col("created_at").desc(), "generation").first()
+    return f"{root}/changes/{newest['generation'] if newest else FIRST_GENERATION}"
 
 
-def _current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    changes = _recorded_changes(spark, root, table)
-    if changes is None:
-        raise FileNotFoundError(f"no file has been merged under {root}")
-    return latest_versions(changes)
+def recorded_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct valid rows of every merged file; a file whose merge hasn't finished is left out."""
+    done = _recorded(spark, root).select(F.col("attempt").alias(ATTEMPT))
+    try:
+        return spark.read.parquet(_changes_path(spark, root)).drop("batch").join(done, ATTEMPT, "left_semi")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"no file has been merged under {root}") from error
+        raise
 
 
-def current_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver as of the last merge: one row per review_id."""
-    return _current(spark, root, "silver").select(*SILVER_COLUMNS)
+def arrived_before(as_of: dt.datetime) -> Column:
+    """Whether a row's file arrived before a date; one without a known arrival counts as first."""
+    return F.coalesce(F.col("_arrived_at") < F.lit(as_of).cast("timestamp_ntz"), F.lit(True))
 
 
-def current_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold as of the last merge: keys whose newest silver version passes gold's rules."""
-    return _current(spark, root, "gold").where(~F.col("_removed")).select(*GOLD_COLUMNS)
+def _newest(spark: SparkSession, root: str, columns: list[str], as_of: dt.datetime | None) -> DataFrame:
+    """These columns of each key's newest row."""
+    changes = recorded_changes(spark, root)
+    if as_of is not None:
+        changes = changes.where(arrived_before(as_of))
+    row = F.struct(*(c for c in columns if c != "review_id"))
+    picked = changes.groupBy("review_id").agg(F.max(F.struct(*ORDER, row.alias("row"))).alias("_v"))
+    return picked.select("review_id", "_v.row.*").select(*columns)
 
 
-def _gold_changes(versions: DataFrame) -> DataFrame:
-    """Gold's row for every silver version, or a removal marker where gold's rules reject it."""
-    passes = F.coalesce(usable_text(), F.lit(False))
-    nulls = sum((F.col(c).isNull().cast("int") for c in GOLD_COLUMNS), F.lit(0))
-    passed = gold_rows(versions.where(passes), also=TAGS).withColumns({"_removed": F.lit(False), "_nulls": nulls})
-    failed = versions.where(~passes).select("review_id", *TAGS, F.lit(True).alias("_removed"), F.lit(0).alias("_nulls"))
-    return passed.unionByName(failed, allowMissingColumns=True)
+def current_silver(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Silver after all merged files, or after those that arrived before a date: one row per review_id."""
+    return _newest(spark, root, SILVER_COLUMNS, as_of)
+
+
+def current_gold(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Gold after all merged files, or after those that arrived before a date.
+
+    It holds the keys whose newest silver row passes gold's rules.
+    """
+    newest = _newest(spark, root, [*GOLD_COLUMNS, "_in_gold"], as_of)
+    return newest.where("_in_gold").withColumn("star_rating", truncate_rating()).select(*GOLD_COLUMNS)
+
+
+def gold_snapshots(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
+    """Gold as of a date beside gold now, from one pass over the changes.
+
+    (review_id, before, after): the other gold columns as a struct, null where gold lacks the review.
+    """
+    values = [truncate_rating().alias(c) if c == "star_rating" else F.col(c) for c in GOLD_COLUMNS if c != "review_id"]
+    version = F.struct(*ORDER, F.when(F.col("_in_gold"), F.struct(*values)).alias("row"))
+    both = recorded_changes(spark, root).groupBy("review_id").agg(
+        F.max(F.when(arrived_before(as_of), version)).alias("before"), F.max(version).alias("after"))
+    found = both.select("review_id", F.col("before.row").alias("before"), F.col("after.row").alias("after"))
+    return found.where(F.col("before").isNotNull() | F.col("after").isNotNull())
+
+
+def review_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every review: version from 1, valid_from, valid_to, is_current, typed values.
+
+    A version starts where a delivery differs from the one before it in any review column, so equal
+    re-deliveries start none.  It is valid from the arrival of its file to that of the next version's.
+    Files may have been merged in any order.
+    """
+    delivered = Window.partitionBy("review_id").orderBy(*ORDER)
+    row = F.struct(*VALUES)
+    starts = recorded_changes(spark, root).withColumn("_repeats", row.eqNullSafe(F.lag(row).over(delivered))).where("NOT _repeats")
+    following = F.lead(F.struct("_arrived_at")).over(delivered)
+    return starts.select(
+        "review_id", F.row_number().over(delivered).alias("version"), F.col("_arrived_at").alias("valid_from"),
+        following["_arrived_at"].alias("valid_to"), following.isNull().alias("is_current"), *VALUES)
+
+
+def _with_gold(silver: DataFrame) -> DataFrame:
+    """Adds gold's text and label to silver rows, null where gold's rules reject the row."""
+    rating = truncate_rating()
+    marked = silver.withColumn("_in_gold", F.coalesce(usable_text() & rating.between(1, 5), F.lit(False)))
+    return marked.withColumns({
+        "clean_text": F.when(F.col("_in_gold"), clean_text("review_body")),
+        "sentiment_label": F.when(F.col("_in_gold"), label_from_rating(rating)),
+    })
 
 
-def _count_changes(gold: DataFrame, history: DataFrame | None) -> dict:
-    """What a file's rows change: keys inserted and replaced, gold rows by label, null values.
+def _append_changes(lines: DataFrame, file: dict, changes: str, merged_at: dt.datetime) -> None:
+    """Appends the distinct valid rows of one part of a delivery; _rows tells how often each was delivered.
 
-    Keys are counted by what gold held for them before and holds after, which takes few values.
+    The arrival time comes with the lines: as a constant it would have Spark compile each file's plan anew.
     """
-    version = F.struct(*ORDER, "_removed", "sentiment_label", "_nulls")
-    keys = gold.select("review_id", version.alias("new"), F.col("_rows").alias("rows"))
-    if history is None:
-        both = keys.withColumn("before", F.lit(None).cast(keys.schema["new"].dataType))
-    else:
-        known = history.join(keys.select("review_id"), "review_id", "left_semi")
-        both = keys.join(known.groupBy("review_id").agg(F.max(version).alias("before")), "review_id", "left")
-    held = lambda v: F.when(~v["_removed"], F.struct(v["sentiment_label"].alias("label"), v["_nulls"].alias("nulls")))
-    found = both.groupBy(
-        F.col("before").isNotNull().alias("known"), held(F.col("before")).alias("was"),
-        held(F.greatest("new", "before")).alias("now"),
-    ).agg(F.count(F.lit(1)).alias("keys"), F.sum("rows").alias("rows")).collect()
-    labels: Counter = Counter()
-    nulls = 0
+    rows = valid_silver_rows(type_lines(lines, ["_arrived_at"])).groupBy(*RAW_COLUMNS, "_arrived_at").agg(F.count(F.lit(1)).alias("_rows"))
+    place = F.row_number().over(Window.partitionBy("review_id").orderBy(*WITHIN_FILE))
+    tagged = rows.withColumns({
+        "ingestion_timestamp": F.lit(merged_at).cast("timestamp"), "source_file": F.lit(file["file_name"]),
+        "_file_name": F.lit(file["file_name"]),
+        PART: F.lit(file["part"]), "_place": place, ATTEMPT: F.lit(file["attempt"]),
+    })
+    # A folder of its own lets several files be written at the same time.
+    _with_gold(tagged).write.parquet(f"{changes}/batch={file['attempt']}")
+
+
+def _record(spark: SparkSession, file: dict, root: str, merged_at: dt.datetime, sequence: int) -> None:
+    """Publishes the rows of a merged part."""
+    values = {k: file[k] for k in ("file_name", "part", "arrived_at", "lines", "attempt")} | {"sequence": sequence}
+    row = spark.createDataFrame(pa.table({k: [v] for k, v in values.items()}))
+    times = {"arrived_at": F.col("arrived_at").cast("timestamp_ntz"), "merged_at": F.lit(merged_at).cast("timestamp")}
+    row.withColumns(times).coalesce(1).write.mode("append").parquet(f"{root}/merged_files")
+
+
+def _count_changes(spark: SparkSession, root: str) -> None:
+    """Counts what each merged part changed at the time of its merge, for those not counted yet.
+
+    Keys are counted by what gold held for them before and after, which takes few values, so a few
+    rows for each part reach the driver.
+    """
+    files = _recorded(spark, root)
+    open_files = files.join(_counted(spark, root), _FILE_KEY, "left_anti").select(*_FILE_KEY, "sequence", "lines").collect()
+    if not open_files:
+        return
+    first = min(f["sequence"] for f in open_files)
+    merges = files.select(F.col("attempt").alias(ATTEMPT), "sequence")
+    nulls = sum((F.col(c).isNull().cast("int") for c in GOLD_COLUMNS), F.lit(0))
+    held = F.when(F.col("_in_gold"), F.struct(F.col("sentiment_label").alias("label"), nulls.alias("nulls")))
+    # Whether the text is null needs no text: gold's rules demand one.
+    short = recorded_changes(spark, root).withColumn("clean_text", F.lit("")).select(
+        "review_id", ATTEMPT, F.struct(*ORDER, held.alias("held")).alias("version"), "_rows")
+    merged = short.join(merges, ATTEMPT)
+    if first > 1:
+        merged = merged.join(merged.where(F.col("sequence") >= first).select("review_id").distinct(), "review_id", "left_semi")
+    steps = merged.groupBy("review_id", "sequence").agg(F.max("version").alias("new"), F.sum("_rows").alias("rows"))
+    earlier = Window.partitionBy("review_id").orderBy("sequence").rowsBetween(Window.unboundedPreceding, -1)
+    found = (
+        steps.withColumn("old", F.max("new").over(earlier)).where(F.col("sequence") >= first)
+        .groupBy("sequence", F.col("old").isNotNull().alias("known"), F.col("old.held").alias("was"), F.greatest("new", "old")["held"].alias("now"))
+        .agg(F.count(F.lit(1)).alias("keys"), F.sum("rows").alias("rows")).collect()
+    )
+    of_merge = defaultdict(list)
     for r in found:
-        for state, sign in ((r["was"], -1), (r["now"], 1)):
-            if state is not None:
-                labels[state["label"]] += sign * r["keys"]
-                nulls += sign * r["keys"] * state["nulls"]
-    return {
-        "valid": sum(r["rows"] for r in found), "inserted": sum(r["keys"] for r in found if not r["known"]),
-        "replaced": sum(r["keys"] for r in found if r["known"]), "labels": dict(labels), "nulls": nulls,
-    }
-
-
-def _merge_part(spark: SparkSession, lines: DataFrame, name: str, part: str, arrived_at: str, root: str,
-                merged_at: dt.datetime) -> None:
-    """Merges the lines of one part of a delivery and records it."""
-    arrived, merged = F.lit(arrived_at).cast("timestamp_ntz"), F.lit(merged_at).cast("timestamp")
-    typed = type_lines(lines).withColumns({"ingestion_timestamp": merged, "source_file": F.lit(name)})
-    # Of different rows for one key, the one that is last in column order counts.
-    chosen = valid_silver_rows(typed).groupBy("review_id").agg(
-        F.max(F.struct(*[c for c in SILVER_COLUMNS if c != "review_id"])).alias("_v"), F.count(F.lit(1)).alias("_rows"))
-    versions = chosen.select("review_id", "_v.*", "_rows").select(
-        *SILVER_COLUMNS, arrived.alias("_arrived_at"), F.lit(name).alias("_file_name"), F.lit(part).alias(PART), "_rows",
-    ).persist()
-    versions.write.mode("append").parquet(_changes_path(spark, root, "silver"))
-
-    gold = _gold_changes(versions)
-    changed = _count_changes(gold, _recorded_changes(spark, root, "gold"))
-    gold.write.mode("append").parquet(_changes_path(spark, root, "gold"))
-    versions.unpersist()
-
-    # Recording the file comes last and publishes its rows.
-    row = (name, part, changed["inserted"], changed["replaced"], lines.count() - changed["valid"], changed["labels"], changed["nulls"])
-    counted = spark.createDataFrame([row], "file_name string, part string, inserted bigint, replaced bigint, "
-                                           "rejected bigint, label_changes map<string,bigint>, null_changes bigint")
-    counted.withColumns({"arrived_at": arrived, "merged_at": merged}).coalesce(1).write.mode("append").parquet(f"{root}/merged_files")
+        of_merge[r["sequence"]].append(r)
+    counts = []
+    for f in open_files:
+        groups, labels, null_changes = of_merge[f["sequence"]], Counter(), 0
+        for r in groups:
+            for state, sign in ((r["was"], -1), (r["now"], 1)):
+                if state is not None:
+                    labels[state["label"]] += sign * r["keys"]
+                    null_changes += sign * r["keys"] * state["nulls"]
+        keys = {known: sum(r["keys"] for r in groups if r["known"] == known) for known in (False, True)}
+        rejected = f["lines"] - sum(r["rows"] for r in groups)
+        counts.append((f["file_name"], f["part"], keys[False], keys[True], rejected, dict(labels), null_changes))
+    spark.createDataFrame(counts, _COUNTS).coalesce(1).write.mode("append").parquet(f"{root}/merge_counts")
 
 
 def _folder(name: Column, part: Column) -> Column:
     return F.concat(F.lit("x"), F.hex(F.xxhash64(name, part)))
 
 
+def _with_arrivals(lines: DataFrame, pending: DataFrame) -> DataFrame:
+    """The lines of pending files with the arrival time of each."""
+    arrivals = pending.select(FILE_NAME, PART, F.col("arrived_at").cast("timestamp_ntz").alias("_arrived_at"))
+    return lines.join(arrivals, [FILE_NAME, PART])
+
+
 def _sorted_by_file(lines: DataFrame, pending: DataFrame) -> DataFrame:
     """The pending lines written out with a folder for each file, so that a merge reads only its own."""
     path = new_work_dir(lines.sparkSession, "pending-lines")
-    own = lines.join(pending.select(FILE_NAME, PART), [FILE_NAME, PART], "left_semi")
-    placed = own.withColumn("_folder", _folder(F.col(FILE_NAME), F.col(PART)))
+    placed = _with_arrivals(lines, pending).withColumn("_folder", _folder(F.col(FILE_NAME), F.col(PART)))
     placed.write.partitionBy("_folder").parquet(path)
     return lines.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def merge_files(spark: SparkSession, lines: DataFrame, landing: DataFrame, root: str,
-                merged_at: dt.datetime | None = None) -> DataFrame:
+                merged_at: dt.datetime | None = None, arrival_required: bool = False) -> DataFrame:
     """Merges the delivered lines of one or more files into silver and gold under root.
 
     ``lines`` are delivered lines (text fields plus file_name); ``landing`` gives each file's
     arrived_at.  Files are merged one by one in order of arrival, then name, and those already
     recorded are skipped.  Returns the counts of this call's files (file_name, arrived_at,
-    merged_at, inserted, replaced, rejected, ...), which the merged-files table keeps.  Lines
-    of a delivery that lands in several parts name theirs in ``_part``; each part is merged by
-    itself.  A file without an arrival time is an error: its place in the order is unknown.
+    merged_at, inserted, replaced, rejected, ...), which the merge keeps.  Lines of a delivery that
+    lands in several parts name theirs in ``_part``; each part is merged by itself.  A file without
+    an arrival time counts as arrived first, or is an error if ``arrival_required``.
     """
     merged_at = merged_at or utc_now()
     lines = lines if PART in lines.columns else lines.withColumn(PART, F.col(FILE_NAME))
-    arrivals = landing.select(FILE_NAME, F.col("arrived_at").cast("timestamp_ntz").cast("string").alias("arrived_at"))
-    pending = lines.select(FILE_NAME, PART).distinct().join(arrivals, FILE_NAME, "left")
-    done = merged_files(spark, root)
-    if done is not None:
-        pending = pending.join(done.select(FILE_NAME, F.col("part").alias(PART)), [FILE_NAME, PART], "left_anti")
+    arrivals = landing.groupBy(FILE_NAME).agg(F.min("arrived_at").cast("timestamp_ntz").cast("string").alias("arrived_at"))
+    done = _recorded(spark, root)
+    pending = (
+        lines.groupBy(FILE_NAME, PART).agg(F.count(F.lit(1)).alias("lines")).join(arrivals, FILE_NAME, "left")
+        .join(done.select(FILE_NAME, F.col("part").alias(PART)), [FILE_NAME, PART], "left_anti")
+    )
     # One row per delivered file reaches the driver, never its lines.
-    parts = pending.orderBy(F.col("arrived_at").cast("timestamp_ntz"), FILE_NAME, PART).collect()
-    if absent := [r[FILE_NAME] for r in parts if r["arrived_at"] is None]:
+    order = (F.col("arrived_at").cast("timestamp_ntz"), FILE_NAME, PART)
+    files = [r.asDict() for r in pending.withColumn("part", F.col(PART)).orderBy(*order).collect()]
+    if arrival_required and (absent := [f["file_name"] for f in files if f["arrived_at"] is None]):
         raise ValueError(f"no arrival time for {absent[:5]}")
-    if len(parts) > 1:
-        lines = _sorted_by_file(lines, pending)
-    for r in parts:
-        own = lines.where((F.col(FILE_NAME) == r[FILE_NAME]) & (F.col(PART) == r[PART]))
-        if len(parts) > 1:
-            own = own.where(F.col("_folder") == _folder(F.lit(r[FILE_NAME]), F.lit(r[PART])))
-        _merge_part(spark, own, r[FILE_NAME], r[PART], r["arrived_at"], root, merged_at)
-    log = merged_files(spark, root)
-    if log is None:
-        return spark.createDataFrame([], _FILE_LOG)
-    return log.where(F.col("merged_at") == F.lit(merged_at).cast("timestamp"))
+    merges = done.agg(F.max("sequence")).first()[0] or 0
+    lines = _sorted_by_file(lines, pending) if len(files) > 1 else _with_arrivals(lines, pending)
+    changes = _changes_path(spark, root)
+
+    def append(f: dict) -> None:
+        f["attempt"] = uuid.uuid4().hex
+        own = lines.where((F.col(FILE_NAME) == f["file_name"]) & (F.col(PART) == f["part"]))
+        if len(files) > 1:
+            own = own.where(F.col("_folder") == _folder(F.lit(f["file_name"]), F.lit(f["part"])))
+        _append_changes(own, f, changes, merged_at)
+
+    # Rows of later files may be appended meanwhile; files are recorded, and so become visible, in order.
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for i, (f, _) in enumerate(zip(files, pool.map(append, files))):
+            _record(spark, f, root, merged_at, merges + i + 1)
+    _count_changes(spark, root)
+    return merged_files(spark, root).where(F.col("merged_at") == F.lit(merged_at).cast("timestamp"))
 
 
 def refresh_manifest(spark: SparkSession, root: str, created_at: dt.datetime | None = None) -> DataFrame:
     """Appends the current gold manifest with its quality scores to the manifest table; returns it.
 
-    It is added up from the changes that the merged files recorded.
+    It is added up from the counts of the merged files.
     """
-    log = merged_files(spark, root)
-    if log is None:
-        log = spark.createDataFrame([], _FILE_LOG)
+    log = _counted(spark, root)
     counts = log.select(F.explode("label_changes").alias("sentiment_label", "reviews")).groupBy("sentiment_label").agg(
         F.sum("reviews").alias("reviews")).where("reviews > 0")
     nulls = log.agg(F.coalesce(F.sum("null_changes"), F.lit(0))).first()[0]
@@ -234,12 +313,11 @@ def refresh_manifest(spark: SparkSession, root: str, created_at: dt.datetime | N
 
 
 def compact(spark: SparkSession, root: str) -> None:
-    """Starts a new generation of both change tables that holds the current versions only.
+    """Starts a new generation of the change table: the same rows in few large files, by review_id.
 
-    Run it between merges.  The new generation counts once both tables are written; older ones
-    stay on disk for readers that have begun, until whoever owns the folder removes them.
+    Run it between merges.  The new generation counts once it is written; older ones stay on disk
+    for readers that have begun, until whoever owns the folder removes them.
     """
     generation = uuid.uuid4().hex[:12]
-    for table in ("silver", "gold"):
-        _current(spark, root, table).write.parquet(f"{root}/{table}_changes/{generation}")
+    recorded_changes(spark, root).repartition("review_id").write.parquet(f"{root}/changes/{generation}/batch=compacted")
     spark.createDataFrame([(generation, utc_now())], _GENERATIONS).coalesce(1).write.mode("append").parquet(f"{root}/generations")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.config import BRONZE_COLUMNS, GOLD_COLUMNS, RAW_COLUMNS
+from reviewlake.jobs import stages as jobs
 from reviewlake.plans import stages
 from reviewlake.sources.landing import read_raw_reviews
 from reviewlake.sources.layers import read_layer, read_run_log, write_layer
@@ -59,10 +60,15 @@ def test_pipeline_layers_and_run_log(spark, scratch):
     assert bronze.select("source_file").distinct().first()[0] == landing
     log = read_run_log(spark, lake.run_log)
     keys = {(r["run_name"], r["key"]) for r in log.collect()}
-    for expected in [("bronze_ingest", "rows_read"), ("bronze_validation", "duplicate_reviews"),
-                     ("silver_refine", "retention_ratio"), ("gold_build", "balance_score"),
-                     ("gold_build", "missing_ratio_clean_text"), ("gold_build", "label_ratio_positive")]:
-        assert expected in keys
+    logged = {
+        "bronze_ingest": ["rows_read", "columns", "source", "output"],
+        "bronze_validation": ["row_count", "column_count", "distinct_reviews", "distinct_products", "duplicate_reviews",
+                              "min_review_date", "max_review_date", "bronze_path", "columns", "schema"],
+        "silver_refine": ["invalid_rows", "retention_ratio", "bronze_rows", "silver_rows", "process_date"],
+        "gold_build": ["avg_review_length", "completeness_score", "balance_score", "total_rows", "n_columns", "columns",
+                       "label_ratio_negative", "label_ratio_positive", *(f"missing_ratio_{c}" for c in GOLD_COLUMNS)],
+    }
+    assert keys == {(stage, key) for stage, names in logged.items() for key in names}
     dup = log.where((F.col("run_name") == "bronze_validation") & (F.col("key") == "duplicate_reviews")).first()
     assert dup["value_num"] == 2.0
 
@@ -79,3 +85,18 @@ def test_gold_stage_requires_fields(spark, scratch):
         stages.gold_build(spark, lake)
     with pytest.raises(FileNotFoundError):
         read_layer(spark, lake.root, "gold")
+
+
+def test_stage_jobs_write_their_side_outputs(spark, small, monkeypatch):
+    lakes = []
+    made = jobs._lake
+    monkeypatch.setattr(jobs, "_lake", lambda session: lakes.append(made(session)) or lakes[-1])
+    profile = jobs.bronze_validation(spark, small).first()
+    schema = jobs.recorded_schema(spark, small)
+    silver = jobs.silver_refine(spark, small)
+    assert profile["column_count"] == schema.count() == len(BRONZE_COLUMNS)
+    assert silver.count() == silver.select("review_id").distinct().count() > 0
+    for lake, stage, key in zip(lakes, ("bronze_validation", "bronze_validation", "silver_refine"), ("bronze_path", "schema", "silver_rows")):
+        log = read_run_log(spark, lake.run_log).where((F.col("run_name") == stage) & (F.col("key") == key))
+        assert log.first()["value_text"]
+    assert read_layer(spark, lakes[0].root, "bronze_null_counts").count() == len(BRONZE_COLUMNS)

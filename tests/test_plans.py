@@ -1,6 +1,7 @@
 """Physical plans: no row-at-a-time Python, pushed filters, and no whole-group windows."""
 
 from reviewlake.jobs import ingest, reports, summaries, text
+from reviewlake.operators import features
 
 
 def _plan(df) -> str:
@@ -33,3 +34,11 @@ def test_narrow_jobs_read_only_their_columns(spark, small):
     assert "ReadSchema: struct<review_id:string,review_date:string>" in scan
     profile = _plan(ingest.bronze_profile(spark, small))
     assert "review_body" not in profile
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    texts = spark.createDataFrame([(1, "good book good book"), (2, ""), (3, None), (4, "fine")], "review_id int, clean_text string")
+    counts = features.document_term_counts(texts)
+    assert "Exchange" not in _plan(counts)
+    assert sorted(map(tuple, counts.collect())) == [
+        (1, "book", 2), (1, "book good", 1), (1, "good", 2), (1, "good book", 2), (4, "fine", 1)]

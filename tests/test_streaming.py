@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.config import RAW_COLUMNS
-from reviewlake.operators import quality
+from reviewlake.operators import quality, snapshots
 from reviewlake.streaming import files, merge
 
 from helpers import as_sorted, line, lines_frame
@@ -169,7 +169,7 @@ def test_stopped_merge_shows_nothing_and_resumes_at_its_file(spark, scratch, mon
     landing, root = _landing_table(spark, ["f1", "f2"]), f"{scratch}/lake"
     merge.merge_files(spark, lines.where("file_name = 'f1'"), landing, root)
     with monkeypatch.context() as stopped:
-        stopped.setattr(merge, "gold_rows", lambda *_, **__: 1 / 0)  # stops after silver was appended
+        stopped.setattr(merge, "_record", lambda *_: 1 / 0)  # stops after the rows were appended
         with pytest.raises(ZeroDivisionError):
             merge.merge_files(spark, lines, landing, root)
     assert [r["source_file"] for r in merge.current_silver(spark, root).collect()] == ["f1"]
@@ -203,5 +203,38 @@ def test_merge_reads_only_short_columns_of_the_history(spark, scratch):
     with pytest.MonkeyPatch.context() as watched:
         watched.setattr(type(lines), "collect", lambda df: read.append(df._jdf.queryExecution().toString()) or collect(df))
         merge.merge_files(spark, lines.withColumn("file_name", F.lit("f2")), _landing_table(spark, ["f1", "f2"]), root)
-    history = [s for plan in read for s in plan.splitlines() if "FileScan" in s and "_removed" in s]
-    assert history and not any("clean_text" in s for s in history)
+    history = [s for plan in read for s in plan.splitlines() if "FileScan" in s and "_in_gold" in s]
+    assert history and not any("clean_text" in s or "review_body" in s for s in history)
+
+
+def test_review_versions_equal_a_plain_walk_in_any_merge_order(spark, scratch):
+    deliveries = [  # (file, arrival, review_id, votes, body); made up for the test
+        ("f1", 1, "R1", "1", "first text here"), ("f1", 1, "R1", "3", "same file, more votes"), ("f1", 1, "R2", "0", "never changes"),
+        ("f2", 2, "R1", "3", "same file, more votes"), ("f2", 2, "R2", "0", "never changes"), ("f2", 2, "R2", "0", "never changes"),
+        ("f3", 3, "R1", "1", "first text here"), ("f3", 3, "R3", "", "no votes yet"),
+        ("f0", None, "R3", "9", "arrival unknown"),
+    ]
+    expected, newest = [], {}
+    for _, at, key, votes, body in sorted(deliveries, key=lambda d: (d[2], d[1] or 0, d[0], int(d[3] or -1))):
+        value = (int(votes) if votes else None, body)
+        if newest.get(key, (None,))[0] != value:
+            version = newest[key][1] + 1 if key in newest else 1
+            newest[key] = (value, version)
+            expected.append((key, version, at, *value))
+    landing = spark.createDataFrame([(n, dt.datetime(2015, 1, d)) for n, d in (("f1", 1), ("f2", 2), ("f3", 3))],
+                                    "file_name string, arrived_at timestamp_ntz")
+    root = f"{scratch}/lake"
+    for names in (["f3"], ["f1", "f0"], ["f2"], ["f2", "f3"]):  # the last ones are merged again
+        rows = [line(review_id=k, total_votes=v, review_body=b, file_name=f) for f, _, k, v, b in deliveries if f in names]
+        merge.merge_files(spark, lines_frame(spark, rows), landing, root)
+    found = merge.review_versions(spark, root).orderBy("review_id", "version").collect()
+    assert [(r["review_id"], r["version"], r["valid_from"] and r["valid_from"].day, r["total_votes"], r["review_body"]) for r in found] == expected
+    for r, after in zip(found, [*found[1:], None]):
+        last = after is None or after["review_id"] != r["review_id"]
+        assert (r["is_current"], r["valid_to"]) == (last, None if last else after["valid_from"])
+    # The same tables show silver as of any date.
+    then = {r["review_id"]: r["total_votes"] for r in merge.current_silver(spark, root, dt.datetime(2015, 1, 3)).collect()}
+    assert then == {"R1": 3, "R2": 0, "R3": 9}
+    same = snapshots.vocabulary_changes(merge.gold_snapshots(spark, root, dt.datetime(2016, 1, 1))).collect()
+    assert same and {(r["status"], r["count_change"]) for r in same} == {("kept", 0)}
+    assert snapshots.row_changes(merge.gold_snapshots(spark, root, dt.datetime(2016, 1, 1))).collect() == []
