@@ -36,7 +36,7 @@ def fold(doc_id: Column, folds: int) -> Column:
 def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
     """Cuts the lineage with a table in the shared work folder, so lost executors cost no rework."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -3,9 +3,9 @@
 All texts, addresses and numbers in this file are made up for the tests.
 """
 
-import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -250,3 +250,18 @@ def test_candidates_overlap_neither_certain_spans_nor_each_other():
         added = personal_data.candidates(text, certain, failed)
         for i, (_, a, b) in enumerate(added):
             assert all(b <= c or d <= a for _, c, d in certain + added[:i])
+
+
+def test_language_model_counts_equal_plain_counts(documents):
+    texts = ODD + [prose(random.Random(i), 30) for i in range(20)]
+    rows = {r["doc_id"]: r for r in language_model.score_texts(documents(texts)).collect()}
+    tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in t or "")), None] for i, t in enumerate(texts)}
+    held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in tokens}
+    counts = Counter(t for i, found in tokens.items() if not held_out[i] for t in found)
+    total = counts.total()
+    assert len(rows) == len(texts)
+    for i, found in tokens.items():
+        base = sum(np.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in found)
+        assert (rows[i]["held_out"], rows[i]["n_tokens"], rows[i]["n_known"], rows[i]["train_tokens"]) == (
+            held_out[i], len(found), sum(counts[t] > 0 for t in found), total)
+        assert rows[i]["base_score"] == pytest.approx(base)
