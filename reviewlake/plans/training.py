@@ -3,8 +3,8 @@
 Only the vocabulary, idf values, model coefficients and metric rows reach the
 driver; their size is bounded by the feature cap and the label count, not by the
 number of reviews.  The training and test feature frames are persisted once and
-shared by every variant, and the binary fits of all variants run concurrently as
-separate Spark jobs.
+shared by every variant, and the linear fits of all variants share their passes over
+the training rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.config import LABELS, MAX_FEATURES, SAMPLE_FRACTION, SAMPLE_SEED, SPLIT_SEED, TEST_FRACTION
 from reviewlake.operators import evaluation, features, models, sampling
+from reviewlake.operators.joint_fit import fit_together
 from reviewlake.sources.layers import append_run_log, new_run_id, utc_now, write_layer
 
 _RUN_LOG_COLUMNS = "run_id string, run_name string, kind string, key string, value_num double, value_text string, logged_at timestamp"
@@ -71,7 +72,7 @@ def prepare_training(fit: DataFrame, max_features: int = MAX_FEATURES) -> Traini
     counts = models.label_counts_local(fit)
     labels = [x for x in LABELS if x in counts]
     train = featurizer.transform(fit).select("review_id", "sentiment_label", "features")
-    train = models.with_binary_targets(train, labels, weights=models.balanced_weights(counts))
+    train = models.with_label_position(train, labels)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     return TrainingSet(featurizer, train, labels, counts)
 
@@ -99,30 +100,27 @@ def fit_input(ts: TrainingSet) -> DataFrame:
 
 def fit_variants(ts: TrainingSet, variants: list[Variant], threads: int = 8) -> dict[str, list]:
     """Fitted classifier stages per variant name, ending in a LabelArgmax stage."""
-    plans = {}
-    jobs = []
     view = fit_input(ts)
+    linear, bayes = {}, [v for v in variants if v.family == "naive_bayes"]
     for v in variants:
         iters = v.max_iter or MOST_ITERATIONS
         if v.family == "logistic":
-            est = models.logistic_stages(v.param_value, ts.labels, ts.counts, iters)
+            linear[v.variant_name] = models.logistic_fits(v.param_value, ts.labels, ts.counts, iters)
         elif v.family == "linear_svm":
-            est = models.svm_stages(v.param_value, ts.labels, ts.rows, iters)
-        elif v.family == "naive_bayes":
-            est = [models.naive_bayes_estimator(v.param_value)]
-        else:
+            linear[v.variant_name] = models.svm_fits(v.param_value, ts.labels, ts.rows, iters)
+        elif v.family != "naive_bayes":
             raise ValueError(f"unknown model family {v.family!r}")
-        plans[v.variant_name] = (v, len(jobs), len(est))
-        jobs.extend((e, view) for e in est)
-    fitted = _fit_all(jobs, threads)
     out = {}
-    for name, (v, start, n) in plans.items():
-        stages = fitted[start:start + n]
-        if v.family == "naive_bayes":
-            stages = stages + [models.naive_bayes_decoder(stages[0], ts.labels, ts.counts)]
-        else:
-            stages = stages + [models.margin_decoder(ts.labels)]
-        out[name] = stages
+    if linear:
+        fits = [fit for one in linear.values() for fit in one]
+        terms = len(ts.featurizer.stages[1].vocabulary)
+        found = iter(fit_together(view.withColumnRenamed("_k", "label"), terms, [total for _, total in fits],
+                                  [fit for fit, _ in fits], models.DEFAULT_TOL))
+        for name, one in linear.items():
+            out[name] = [models.linear_scorer([next(found) for _ in one]), models.score_decoder(ts.labels)]
+    fitted = _fit_all([(models.naive_bayes_estimator(v.param_value), view) for v in bayes], threads)
+    for v, model in zip(bayes, fitted):
+        out[v.variant_name] = [model, models.naive_bayes_decoder(model, ts.labels, ts.counts)]
     return out
 
 

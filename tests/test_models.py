@@ -1,8 +1,12 @@
+import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from reviewlake.config import LABELS
 from reviewlake.jobs import tables
-from reviewlake.operators import evaluation, features, models
+from reviewlake.operators import evaluation, features, joint_fit, models
 from reviewlake.plans import training
 
 
@@ -34,8 +38,8 @@ def test_naive_bayes_vector_model_matches_closed_form(spark, small):
     terms, idf = features.vocabulary_state(vocab)
     ts_rows = features.featurizer(terms, idf).transform(gold)
     counts = models.label_counts_local(gold)
-    labels = [x for x in models.LABELS if x in counts]
-    nb = models.naive_bayes_estimator(0.5).fit(models.with_binary_targets(ts_rows, labels))
+    labels = [x for x in LABELS if x in counts]
+    nb = models.naive_bayes_estimator(0.5).fit(models.with_label_position(ts_rows, labels))
     theta = nb.theta.toArray()
     index = {t: i for i, t in enumerate(terms)}
     for r in table.collect():
@@ -78,3 +82,27 @@ def test_sweep_reports_every_variant(spark, small, scratch):
     best = training.best_variant(result)
     scored = training.score_with_saved_model(spark, gold, result.model_paths[best.variant_name], best.variant_name)
     assert scored.count() == gold.count()
+
+
+def test_joint_fits_reach_the_optimum_of_each(spark):
+    rng = np.random.default_rng(4)
+    dense = rng.normal(size=(90, 6)) * (rng.random((90, 6)) < 0.5)
+    labels = rng.integers(0, 3, 90)
+    dense[labels == 1, 0] += 1
+    dense[5] = 0  # a row without any term
+    rows = spark.createDataFrame([(int(k), Vectors.sparse(6, [(j, float(v)) for j, v in enumerate(x) if v])) for k, x in zip(labels, dense)],
+                                 ["label", "features"]).repartition(3)
+    fits = [joint_fit.Fit(0, "logistic", 0.01, 2.5), joint_fit.Fit(1, "logistic", 0.001), joint_fit.Fit(1, "squared_hinge", 0.01), joint_fit.Fit(2, "squared_hinge", 0.1)]
+    totals = [float(np.where(labels == f.label, f.label_weight, 1).sum()) for f in fits]
+    found = joint_fit.fit_together(rows, 6, totals, fits, 1e-10)
+    for fit, total, w in zip(fits, totals, found):
+        own = labels == fit.label
+        weight, sign = np.where(own, fit.label_weight, 1.0), np.where(own, 1.0, -1.0)
+        right = sign * (dense @ w[:-1] + w[-1])
+        slope = -1 / (1 + np.exp(right)) if fit.loss == "logistic" else -2 * np.maximum(1 - right, 0)
+        gradient = np.append(dense, np.ones((90, 1)), axis=1).T @ (weight * sign * slope) / total + fit.penalty * np.append(w[:-1], 0)
+        assert np.abs(gradient).max() < 1e-4, fit
+    # Spark's own solver finds the same coefficients.
+    binary = rows.withColumn("y", (F.col("label") == 1).cast("double"))
+    own = LogisticRegression(labelCol="y", regParam=0.001, standardization=False, tol=1e-10).fit(binary)
+    assert np.allclose(found[1], [*own.coefficients, own.intercept], atol=1e-2)
