@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.config import LABELS, MAX_FEATURES, SAMPLE_FRACTION, SAMPLE_SEED, SPLIT_SEED, TEST_FRACTION
 from reviewlake.operators import evaluation, features, models, sampling
-from reviewlake.operators.joint_fit import fit_together
+from reviewlake.operators.joint_fit import BLOCK, fit_together
 from reviewlake.sources.layers import append_run_log, new_run_id, utc_now, write_layer
 
 _RUN_LOG_COLUMNS = "run_id string, run_name string, kind string, key string, value_num double, value_text string, logged_at timestamp"
@@ -114,7 +114,9 @@ def fit_variants(ts: TrainingSet, variants: list[Variant], threads: int = 8) ->
     if linear:
         fits = [fit for one in linear.values() for fit in one]
         terms = len(ts.featurizer.stages[1].vocabulary)
-        found = iter(fit_together(view.withColumnRenamed("_k", "label"), terms, [total for _, total in fits],
+        tasks = min(ts.train.sparkSession.sparkContext.defaultParallelism, -(-ts.rows // BLOCK))
+        rows = ts.train if ts.train.rdd.getNumPartitions() >= tasks else ts.train.repartition(tasks)
+        found = iter(fit_together(rows.withColumnRenamed("_k", "label"), terms, [total for _, total in fits],
                                   [fit for fit, _ in fits], models.DEFAULT_TOL))
         for name, one in linear.items():
             out[name] = [models.linear_scorer([next(found) for _ in one]), models.score_decoder(ts.labels)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reviewlake.config import LABELS
 from reviewlake.jobs import tables
 from reviewlake.operators import evaluation, features, joint_fit, models
-from reviewlake.plans import training
+from reviewlake.plans import registry, training
 
 
 def _variants(spark, small, names):
@@ -106,3 +106,18 @@ def test_joint_fits_reach_the_optimum_of_each(spark):
     binary = rows.withColumn("y", (F.col("label") == 1).cast("double"))
     own = LogisticRegression(labelCol="y", regParam=0.001, standardization=False, tol=1e-10).fit(binary)
     assert np.allclose(found[1], [*own.coefficients, own.intercept], atol=1e-2)
+
+
+def test_registering_twice_keeps_the_first_model(spark, small, scratch):
+    gold = tables.gold(spark, small)
+    swept = training.run_sweep(spark, gold, _variants(spark, small, ["nb_alpha1", "nb_alpha2"]), scratch, max_features=300)
+    first = registry.register_best(spark, gold, swept, scratch, max_features=300).collect()
+    second = registry.register_best(spark, gold, swept, scratch, max_features=300).orderBy("version").collect()
+    assert [(r["version"], r["is_current"]) for r in first] == [(1, True)]
+    assert [(r["version"], r["is_current"]) for r in second] == [(1, False), (2, True)]
+    assert tuple(second[0])[:-1] == tuple(first[0])[:-1] and second[0]["model_path"] != second[1]["model_path"]
+    assert second[1]["train_rows"] == gold.count() and second[1]["tags"]["family"] == "naive_bayes"
+    texts = spark.createDataFrame([("never seen words",), ("",), ("great",)], "clean_text string")
+    for r in second:
+        found = PipelineModel.load(r["model_path"]).transform(texts).select("prediction").collect()
+        assert {f[0] for f in found} <= set(LABELS)
