@@ -70,3 +70,5 @@ SAMPLE_FRACTION = 0.4
 TEST_FRACTION = 0.2
 SPLIT_SEED = 42
 SAMPLE_SEED = 7
+# Splits on which the stability of the classifiers is measured.
+STABILITY_SEEDS = (69420, 23485, 70001, 10001)

@@ -9,8 +9,10 @@ the training rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -148,17 +150,18 @@ def save_models(named: dict[str, PipelineModel], folder: str, threads: int = 8)
         return dict(zip(named, paths))
 
 
-def variant_log_rows(spark: SparkSession, v: Variant, run_id: str, scores: dict, model_path: str) -> DataFrame:
+def variant_log_rows(spark: SparkSession, v: Variant, run_id: str, scores: dict, model_path: str | None,
+                     seed: int) -> DataFrame:
     now = utc_now()
-    params = [(v.param_name, str(v.param_value)), ("family", v.family)]
+    params = [(v.param_name, str(v.param_value)), ("family", v.family), ("seed", str(seed))]
     if v.max_iter is not None:
         params.append(("max_iter", str(v.max_iter)))
     if v.class_weight:
         params.append(("class_weight", v.class_weight))
     rows = [(run_id, v.variant_name, "param", k, None, val, now) for k, val in params]
     rows += [(run_id, v.variant_name, "metric", k, float(scores[k]), None, now) for k in ("precision", "recall", "f1_score")]
-    rows += [(run_id, v.variant_name, "tag", "status", None, "FINISHED", now),
-             (run_id, v.variant_name, "tag", "model_path", None, model_path, now)]
+    tags = {"status": "FINISHED"} | ({"model_path": model_path} if model_path else {})
+    rows += [(run_id, v.variant_name, "tag", k, None, val, now) for k, val in tags.items()]
     return spark.createDataFrame(rows, _RUN_LOG_COLUMNS)
 
 
@@ -193,13 +196,14 @@ def run_sweep(
     split_seed: int = SPLIT_SEED,
     max_features: int = MAX_FEATURES,
     threads: int = 8,
+    save: bool = True,
 ) -> SweepResult:
     """Fits every variant on one shared split of a sample of gold and scores the test rows.
 
     Returns one row per variant: variant_name, family, param_value, train_rows,
     test_rows, precision, recall, f1_score.  Each model is saved with its featuriser
-    under ``work/models/<variant_name>``, and its parameters, metrics, status and
-    model path are appended to the run log.
+    under ``work/models/<variant_name>`` unless ``save`` is off, and its parameters, the split's
+    seed, metrics, status and model path are appended to the run log.
     """
     rows = gold.select("review_id", "clean_text", "sentiment_label")
     split = sampling.train_test_split(sampling.sample_rows(rows, fraction, sample_seed), test_fraction, split_seed)
@@ -220,11 +224,11 @@ def run_sweep(
     scores = {r["variant_name"]: r.asDict() for r in evaluation.macro_scores(preds, ["variant_name"]).collect()}
     model_paths = save_models(
         {v.variant_name: full_model(ts.featurizer, classifiers[v.variant_name]) for v in variants},
-        f"{work}/models", threads)
+        f"{work}/models", threads) if save else {}
     logs = []
     for v in variants:
         got = scores.get(v.variant_name, {"precision": 0.0, "recall": 0.0, "f1_score": 0.0})
-        logs.append(variant_log_rows(spark, v, new_run_id(), got, model_paths[v.variant_name]))
+        logs.append(variant_log_rows(spark, v, new_run_id(), got, model_paths.get(v.variant_name), split_seed))
     if run_log and logs:
         log = logs[0]
         for extra in logs[1:]:
@@ -246,6 +250,24 @@ def run_sweep(
     return SweepResult(table, model_paths, classifiers, ts, test, preds, variants, [split, ts.train, test, preds])
 
 
+def seed_stability(spark: SparkSession, gold: DataFrame, variants: list[Variant], work: str, seeds: Sequence[int],
+                   run_log: str | None = None, **settings) -> DataFrame:
+    """How each variant's test F1 varies when all of gold is split by different seeds.
+
+    One row per variant: variant_name, family, runs, mean_f1, min_f1, max_f1 and stddev_f1, which is
+    null for a single seed.  Every fit is logged with its seed.
+    """
+    scores = []
+    for seed in seeds:
+        result = run_sweep(spark, gold, variants, work, run_log, fraction=1.0, split_seed=seed, save=False, **settings)
+        scores.append(result.scores)
+        result.release()
+    f1 = F.col("f1_score")
+    return reduce(DataFrame.unionByName, scores).groupBy("variant_name", "family").agg(
+        F.count(f1).cast("int").alias("runs"), F.avg(f1).alias("mean_f1"), F.min(f1).alias("min_f1"), F.max(f1).alias("max_f1"),
+        F.stddev_samp(f1).alias("stddev_f1"))
+
+
 def best_variant(result: SweepResult) -> Variant:
     """Highest test F1, the earlier sweep position on ties."""
     by_name = {r["variant_name"]: r["f1_score"] for r in result.scores.collect()}

@@ -121,3 +121,14 @@ def test_registering_twice_keeps_the_first_model(spark, small, scratch):
     for r in second:
         found = PipelineModel.load(r["model_path"]).transform(texts).select("prediction").collect()
         assert {f[0] for f in found} <= set(LABELS)
+
+
+def test_stability_over_seeds(spark, small, scratch):
+    gold, variants = tables.gold(spark, small), _variants(spark, small, ["nb_alpha1"])
+    found = training.seed_stability(spark, gold, variants, scratch, [1, 2], f"{scratch}/run_log", max_features=300).first()
+    log = spark.read.parquet(f"{scratch}/run_log")
+    scores = [r["value_num"] for r in log.where("key = 'f1_score'").collect()]
+    assert {r["value_text"] for r in log.where("key = 'seed'").collect()} == {"1", "2"}
+    assert (found["runs"], found["min_f1"], found["max_f1"]) == (2, min(scores), max(scores))
+    assert abs(found["mean_f1"] - sum(scores) / 2) < 1e-12
+    assert abs(found["stddev_f1"] - abs(scores[0] - scores[1]) / 2**0.5) < 1e-12
