@@ -33,10 +33,10 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0)).cast("int")
 
 
-def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+def write_and_read(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Cuts the lineage with a table in the shared work folder, so lost executors cost no rework."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
