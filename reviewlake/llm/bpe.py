@@ -13,7 +13,9 @@ empty one: no ids.
 
 from __future__ import annotations
 
+import heapq
 import json
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,8 +31,14 @@ WORDS = regex.compile(
     r"| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Pieces and words remembered by a task before it starts afresh.
-MEMORY = 500_000
+#: Bytes that a task spends on remembered pieces, on words and on fragments each, before it starts afresh.
+MEMORY = 100 << 20
+#: Bytes of a remembered key's place in its table, beside the key and its ids.
+PLACE = 100
+#: Longer keys, in characters, hardly ever return, so they are not remembered.
+LONGEST_KEY = 200
+#: Fragments of more bytes are merged with a heap, whose time grows almost in step with the length.
+SHORT_FRAGMENT = 200
 #: Order of a pair that no merge joins.
 NEVER = 1 << 30
 
@@ -69,6 +77,8 @@ class Vocabulary:
     def encode_fragment(self, fragment: bytes) -> list[int]:
         """Applies merges in vocabulary order, each to all its places from left to right."""
         ids = [self.byte_ids[b] for b in fragment]
+        if len(ids) > SHORT_FRAGMENT:
+            return self._merge_long(ids)
         order = self.merge_order.get
         orders = [order(pair, NEVER) for pair in zip(ids, ids[1:])]
         while orders and (first := min(orders)) != NEVER:
@@ -86,17 +96,43 @@ class Vocabulary:
                     orders[i] = order((merged, ids[i + 1]), NEVER)
         return ids
 
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same merges from a heap of (order, place), over ids linked to their neighbours."""
+        order, end = self.merge_order.get, len(ids)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        heap = [(o, i) for i, pair in enumerate(zip(ids, ids[1:])) if (o := order(pair)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            o, i = heapq.heappop(heap)
+            j = after[i]
+            if ids[i] is None or j == end or order((ids[i], ids[j])) != o:
+                continue  # an earlier merge took one of the two
+            ids[i], ids[j] = self.merged[o], None
+            after[i] = j = after[j]
+            if j < end:
+                before[j] = i
+                if (o := order((ids[i], ids[j]))) is not None:
+                    heapq.heappush(heap, (o, i))
+            if (h := before[i]) >= 0 and (o := order((ids[h], ids[i]))) is not None:
+                heapq.heappush(heap, (o, h))
+        return [i for i in ids if i is not None]
+
 
 class _Packed(dict):
-    """Remembers the packed ids of keys, computing the missing ones; bounded in size."""
+    """Remembers the packed ids of keys, computing the missing ones; bounded in bytes."""
 
     def __init__(self, encode):
         self.encode = encode
+        self.held = 0
 
     def __missing__(self, key):
-        if len(self) >= MEMORY:
-            self.clear()
-        self[key] = value = self.encode(key)
+        value = self.encode(key)
+        if len(key) <= LONGEST_KEY:
+            self.held += sys.getsizeof(key) + sys.getsizeof(value) + PLACE
+            if self.held > MEMORY:
+                self.clear()
+                self.held = sys.getsizeof(key) + sys.getsizeof(value) + PLACE
+            self[key] = value
         return value
 
 

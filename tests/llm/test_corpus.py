@@ -42,6 +42,23 @@ def test_bpe_cuts_are_certain():
     assert vocabulary.encode_fragment(word) == [i for f in vocabulary.fragments(word) for i in vocabulary.encode_fragment(f)]
 
 
+def test_bpe_merges_long_words_in_near_linear_time_like_short_ones():
+    with open(vocabulary_path(), encoding="utf-8") as file:
+        codec = bpe.Codec(bpe.Vocabulary(file.read()))
+    library, rng = Tokenizer.from_file(vocabulary_path()), random.Random(3)
+    for letters, length in (("a", 100_001), ("ab", 100_000), ("etaoinshrdlu", 1_000_000), ("é日a", 50_000)):
+        word = "".join(rng.choices(letters, k=length))
+        assert np.frombuffer(codec.encode(word), "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+    assert all(len(key) <= bpe.LONGEST_KEY for key in codec.words)
+
+
+def test_bpe_memory_is_bounded_in_bytes(monkeypatch):
+    monkeypatch.setattr(bpe, "MEMORY", 5_000)
+    packed = bpe._Packed(str.encode)
+    assert all(packed[str(i)] == str(i).encode() for i in range(1_000))
+    assert 0 < len(packed) < 50 and packed.held <= 5_000
+
+
 def statistics(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     grams = Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
