@@ -11,8 +11,8 @@ from reviewlake.functions.labels import label_from_rating
 from reviewlake.jobs import tables
 from reviewlake.operators import conform, quality
 from reviewlake.operators.dedup import SILVER_PREFERENCE, keep_one_per_key
-from reviewlake.operators.quarantine import rejected_lines
 from reviewlake.plans.layers import silver_from_bronze
+from reviewlake.plans.repair import quarantine_lines
 from reviewlake.session import new_work_dir
 from reviewlake.sources.layers import utc_now, write_layer
 
@@ -146,5 +146,4 @@ def gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered lines that silver rejects, with the reasons, written as a quarantine layer."""
-    rejected = rejected_lines(tables.delivered_lines(spark, tables_dir))
-    return spark.read.parquet(write_layer(rejected, new_work_dir(spark, "quarantine"), "quarantine"))
+    return quarantine_lines(spark, tables.delivered_lines(spark, tables_dir), new_work_dir(spark, "quarantine"))

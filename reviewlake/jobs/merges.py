@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlake.config import MAX_FEATURES
 from reviewlake.jobs import tables
 from reviewlake.operators import snapshots
+from reviewlake.plans import repair
 from reviewlake.session import new_work_dir
 from reviewlake.sources.layers import write_layer
 from reviewlake.streaming import files, merge
@@ -53,6 +54,14 @@ def gold_changes(spark: SparkSession, tables_dir: str, since: dt.datetime = COMP
     return spark.read.parquet(write_layer(changes, root, "gold_changes"))
 
 
+def repaired_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after miswritten ratings and dates of quarantined lines were repaired and merged."""
+    root = _merged(spark, tables_dir)
+    repair.quarantine_lines(spark, tables.delivered_lines(spark, tables_dir), root)
+    repair.reload_repaired(spark, tables.read_table(spark, tables_dir, "landing_files"), root)
+    return merge.current_silver_with_repairs(spark, root)
+
+
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each delivered file that arrive behind the 30-day watermark."""
     return files.late_rows_per_file(tables.delivered_lines(spark, tables_dir),
@@ -64,6 +73,11 @@ def merged_silver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_upsert(spark, tables_dir).drop("ingestion_timestamp")
 
 
+def repaired_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """repaired_silver without the merge time, for comparison with the reference SQL."""
+    return repaired_silver(spark, tables_dir).drop("ingestion_timestamp")
+
+
 def gold_after_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold over every delivered file merged in arrival order."""
     return merge.current_gold(spark, _merged(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.jobs import tables
-from reviewlake.operators import ordering, quality
+from reviewlake.operators import insights, ordering, quality
 from reviewlake.session import new_work_dir
 from reviewlake.sources.layers import utc_now, write_layer
 
@@ -71,3 +71,14 @@ def product_sentiment_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 def product_monthly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product and month: reviews, mean rating and mean sentiment score."""
     return ordering.product_monthly_sentiment(tables.gold(spark, tables_dir))
+
+
+def sentiment_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment by marketplace, category and year, with subtotals at every level."""
+    return insights.sentiment_cube(tables.latest_gold(spark, tables_dir, ["marketplace", "product_category"]))
+
+
+def complaint_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's ten terms that most set its negative reviews apart."""
+    gold = tables.latest_gold(spark, tables_dir).select("product_id", "sentiment_label", "clean_text")
+    return insights.complaint_terms(tables.materialize(spark, gold, "complaints"))

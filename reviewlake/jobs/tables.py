@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.plans.layers import bronze_from_lines, gold_from_silver, silver_from_bronze
+from reviewlake.operators.conform import gold_rows
+from reviewlake.plans.layers import bronze_from_lines, gold_from_silver, silver_by_delivery, silver_from_bronze
 from reviewlake.sources.landing import read_landing_table, type_lines
 from reviewlake.sources.layers import utc_now
 
@@ -40,6 +41,12 @@ def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_from_silver(silver(spark, tables_dir))
 
 
+def latest_gold(spark: SparkSession, tables_dir: str, also=()) -> DataFrame:
+    """Gold over each review's latest delivery, with further silver columns named in ``also``."""
+    silver = silver_by_delivery(delivered_lines(spark, tables_dir), read_table(spark, tables_dir, "landing_files"))
+    return gold_rows(silver, also=also)
+
+
 def materialize(spark: SparkSession, df: DataFrame, purpose: str, release=()) -> DataFrame:
     """Writes a job's result to a fresh work table, frees the job's cached frames, reads it back.
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reviewlake.config import DEFAULT_LABEL, REQUIRED_FIELDS, SENTIMENT_MAP
+from reviewlake.config import DEFAULT_LABEL, FILE_NAME, REQUIRED_FIELDS, SENTIMENT_MAP
 from reviewlake.operators.conform import (
     add_lineage,
     drop_incomplete,
@@ -42,6 +43,17 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
     return keep_one_per_key(valid_silver_rows(bronze), "review_id", SILVER_PREFERENCE)
 
 
+def silver_by_delivery(lines: DataFrame, landing: DataFrame) -> DataFrame:
+    """Silver with each review's latest valid delivery: by arrival of its file, file name, then votes.
+
+    The same rows as after merging every file, from one pass over the lines, without lineage.
+    """
+    arrivals = landing.groupBy(FILE_NAME).agg(F.min("arrived_at").alias("_arrived_at"))
+    typed = type_lines(lines.join(arrivals, FILE_NAME, "left"), ["_arrived_at", FILE_NAME])
+    order = ["_arrived_at", FILE_NAME, "total_votes"]
+    return keep_one_per_key(valid_silver_rows(typed), "review_id", order).drop("_arrived_at", FILE_NAME)
+
+
 def gold_from_silver(silver: DataFrame, mapping=SENTIMENT_MAP, default_label: str = DEFAULT_LABEL) -> DataFrame:
     """Gold: usable text, integer rating, cleaned text and label, in gold column order."""
     return gold_rows(silver, mapping, default_label)

@@ -14,6 +14,9 @@ Silver and gold are the newest row of each key in that order, now or as of any p
 * what files changed is counted once for all files of a merge, from short columns of the history.
   Gold's totals are added up from those counts, so the manifest never reads gold.
 
+Lines that were rejected and then corrected are merged by `merge_repaired_lines` at the place they would
+have had in their own files.
+
 `compact` rewrites the table into few large files.  Nothing is deleted or changed in place.
 """
 
@@ -48,6 +51,10 @@ ORDER = ["_arrived_at", "_file_name", PART, "_place"]
 WITHIN_FILE = ["total_votes", *(c for c in VALUES if c != "total_votes")]
 # Tells the rows of a recorded merge from those of an attempt that was stopped.
 ATTEMPT = "_attempt"
+# Whether a row's line was rejected as delivered and merged after its repair.
+REPAIRED = "_repaired"
+# Stands for the file name where merged files are listed, once for each merge of repaired lines.
+REPAIRS = "(repaired lines)"
 FIRST_GENERATION = "first"
 # Files whose rows are appended at the same time.
 FILES_AT_ONCE = 4
@@ -121,6 +128,11 @@ def current_silver(spark: SparkSession, root: str, as_of: dt.datetime | None = N
     return _newest(spark, root, SILVER_COLUMNS, as_of)
 
 
+def current_silver_with_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Silver after all merges, with a column that tells whether a row's line was repaired."""
+    return _newest(spark, root, [*SILVER_COLUMNS, REPAIRED], None).withColumnRenamed(REPAIRED, "repaired")
+
+
 def current_gold(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Gold after all merged files, or after those that arrived before a date.
 
@@ -175,11 +187,12 @@ def _append_changes(lines: DataFrame, file: dict, changes: str, merged_at: dt.da
     The arrival time comes with the lines: as a constant it would have Spark compile each file's plan anew.
     """
     rows = valid_silver_rows(type_lines(lines, ["_arrived_at"])).groupBy(*RAW_COLUMNS, "_arrived_at").agg(F.count(F.lit(1)).alias("_rows"))
-    place = F.row_number().over(Window.partitionBy("review_id").orderBy(*WITHIN_FILE))
+    # Fractions leave room for lines that are repaired later.
+    place = F.row_number().over(Window.partitionBy("review_id").orderBy(*WITHIN_FILE)).cast("double")
     tagged = rows.withColumns({
         "ingestion_timestamp": F.lit(merged_at).cast("timestamp"), "source_file": F.lit(file["file_name"]),
         "_file_name": F.lit(file["file_name"]),
-        PART: F.lit(file["part"]), "_place": place, ATTEMPT: F.lit(file["attempt"]),
+        PART: F.lit(file["part"]), "_place": place, ATTEMPT: F.lit(file["attempt"]), REPAIRED: F.lit(False),
     })
     # A folder of its own lets several files be written at the same time.
     _with_gold(tagged).write.parquet(f"{changes}/batch={file['attempt']}")
@@ -298,6 +311,53 @@ def merge_files(spark: SparkSession, lines: DataFrame, landing: DataFrame, root:
     return merged_files(spark, root).where(F.col("merged_at") == F.lit(merged_at).cast("timestamp"))
 
 
+def _between_known_rows(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Gives new rows of merged files their places among the rows that the files already have.
+
+    A row that equals one of its file's is left out.
+    """
+    file = ["_arrived_at", "_file_name", PART]
+    keys = ["review_id", "_file_name", PART]
+    known = recorded_changes(spark, root).select(*RAW_COLUMNS, *file, "_place").join(rows.select(*keys).distinct(), keys, "left_semi")
+    both = known.unionByName(rows, allowMissingColumns=True).groupBy(*RAW_COLUMNS, *file).agg(
+        F.max("_place").alias("_known"), F.max("_rows").alias("_rows"))
+    within = Window.partitionBy(*keys).orderBy(*WITHIN_FILE)
+    before = F.last("_known", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("_known", ignorenulls=True).over(within.rowsBetween(0, Window.unboundedFollowing))
+    new = both.withColumns({"_before": F.coalesce(before, F.lit(0.0)), "_after": after}).where("_known IS NULL")
+    gap = Window.partitionBy(*keys, "_before")
+    step = F.row_number().over(gap.orderBy(*WITHIN_FILE)) / (F.count(F.lit(1)).over(gap) + 1)
+    width = F.coalesce(F.col("_after") - F.col("_before"), F.lit(1.0))
+    return new.withColumn("_place", F.col("_before") + width * step).drop("_known", "_before", "_after")
+
+
+def merge_repaired_lines(spark: SparkSession, lines: DataFrame, landing: DataFrame, root: str,
+                         merged_at: dt.datetime | None = None) -> int:
+    """Merges corrected lines of files merged before, as if they had been delivered so; returns how many were new.
+
+    A line takes its place in the order of deliveries by its own file, so it never replaces a newer
+    delivery.  Lines that silver still rejects, and those merged already, change nothing.
+    """
+    merged_at, attempt = merged_at or utc_now(), uuid.uuid4().hex
+    lines = lines if PART in lines.columns else lines.withColumn(PART, F.col(FILE_NAME))
+    arrivals = landing.groupBy(FILE_NAME).agg(F.min("arrived_at").cast("timestamp_ntz").alias("_arrived_at"))
+    typed = valid_silver_rows(type_lines(lines.join(arrivals, FILE_NAME, "left"), ["_arrived_at", F.col(FILE_NAME).alias("_file_name"), PART]))
+    rows = typed.groupBy(*RAW_COLUMNS, "_arrived_at", "_file_name", PART).agg(F.count(F.lit(1)).alias("_rows"))
+    tagged = _with_gold(_between_known_rows(spark, rows, root).withColumns({
+        "ingestion_timestamp": F.lit(merged_at).cast("timestamp"), "source_file": F.col("_file_name"),
+        ATTEMPT: F.lit(attempt), REPAIRED: F.lit(True),
+    }))
+    path = f"{_changes_path(spark, root)}/batch={attempt}"
+    tagged.write.parquet(path)
+    added = spark.read.schema(tagged.schema).parquet(path).agg(F.sum("_rows")).first()[0] or 0
+    if added:
+        sequence = (_recorded(spark, root).agg(F.max("sequence")).first()[0] or 0) + 1
+        merge = {"file_name": REPAIRS, "part": attempt, "arrived_at": None, "lines": added, "attempt": attempt}
+        _record(spark, merge, root, merged_at, sequence)
+        _count_changes(spark, root)
+    return added
+
+
 def refresh_manifest(spark: SparkSession, root: str, created_at: dt.datetime | None = None) -> DataFrame:
     """Appends the current gold manifest with its quality scores to the manifest table; returns it.
 

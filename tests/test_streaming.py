@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.config import RAW_COLUMNS
 from reviewlake.operators import quality, snapshots
+from reviewlake.plans import repair
+from reviewlake.sources.layers import read_layer
 from reviewlake.streaming import files, merge
 
 from helpers import as_sorted, line, lines_frame
@@ -238,3 +240,34 @@ def test_review_versions_equal_a_plain_walk_in_any_merge_order(spark, scratch):
     same = snapshots.vocabulary_changes(merge.gold_snapshots(spark, root, dt.datetime(2016, 1, 1))).collect()
     assert same and {(r["status"], r["count_change"]) for r in same} == {("kept", 0)}
     assert snapshots.row_changes(merge.gold_snapshots(spark, root, dt.datetime(2016, 1, 1))).collect() == []
+
+
+def test_repaired_lines_take_the_place_of_their_own_file(spark, scratch):
+    # All lines are made up for the test.
+    lines = lines_frame(spark, [
+        line(review_id="R1", file_name="f1", star_rating=" 2.0", total_votes="9"), line(review_id="R1", file_name="f2", star_rating="5"),
+        line(review_id="R2", file_name="f1", total_votes="1", star_rating="1"), line(review_id="R2", file_name="f1", total_votes="2", star_rating="2.00"),
+        line(review_id="R2", file_name="f1", total_votes="2", star_rating="3."), line(review_id="R2", file_name="f1", total_votes="3", star_rating="4"),
+        line(review_id="R3", file_name="f2", review_date="2014/02/28 "), line(review_id="R4", file_name="f2", review_date="30/02/2014"),
+        line(review_id="R5", file_name="f2", star_rating="4"), line(review_id="R5", file_name="f2", star_rating="4.0"),
+        line(review_id="R6", file_name="f2", star_rating="4.0", product_id=""), line(review_id="R7", file_name="f2", star_rating=""),
+    ])
+    landing, root = _landing_table(spark, ["f1", "f2"]), f"{scratch}/lake"
+    merge.merge_files(spark, lines, landing, root)
+    repair.quarantine_lines(spark, lines, root)
+    assert repair.reload_repaired(spark, landing, root) == 3
+    silver = {r["review_id"]: (r["star_rating"], str(r["review_date"]), r["source_file"], r["repaired"])
+              for r in merge.current_silver_with_repairs(spark, root).collect()}
+    assert silver == {"R1": (5, "2015-01-01", "f2", False), "R2": (4, "2015-01-01", "f1", False),
+                      "R3": (5, "2014-02-28", "f2", True), "R5": (4, "2015-01-01", "f2", False)}
+    left = {(r["review_id"], r["star_rating"]): r["reasons"] for r in read_layer(spark, root, "quarantine").collect()}
+    assert left == {("R2", "3."): ["star_rating invalid"], ("R4", "5"): ["review_date invalid"],
+                    ("R6", "4.0"): ["product_id missing", "star_rating invalid"], ("R7", ""): ["star_rating missing"]}
+    versions = merge.review_versions(spark, root).orderBy("review_id", "version")
+    assert [r["star_rating"] for r in versions.where("review_id = 'R2'").collect()] == [1, 2, 4]
+    at = dt.datetime(2024, 1, 2)
+    assert as_sorted(merge.refresh_manifest(spark, root, at).collect()) == as_sorted(quality.scored_manifest(merge.current_gold(spark, root), at).collect())
+    # The same lines again, as after a stop before the quarantine was rewritten, change nothing.
+    repair.quarantine_lines(spark, lines, root)
+    assert repair.reload_repaired(spark, landing, root) == 0
+    assert versions.count() == merge.review_versions(spark, root).count() == 7
