@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlake.functions.text import clean_text
 from reviewlake.plans import training
-from reviewlake.sources.layers import utc_now
+from reviewlake.sources.layers import utc_now, write_layer
 
 _ENTRIES = (
     "entry string, variant_name string, f1_score double, train_rows bigint, model_path string, "
@@ -50,3 +52,15 @@ def register_best(spark: SparkSession, gold: DataFrame, swept: training.SweepRes
     trained.train.unpersist()
     register_model(spark, f"{root}/registry", best, score, trained.rows, path)
     return model_versions(spark, f"{root}/registry")
+
+
+def label_reviews(spark: SparkSession, reviews: DataFrame, root: str) -> DataFrame:
+    """Labels reviews without a rating by the current production model; writes and returns them.
+
+    They get a table of their own, ``labelled_reviews`` below root, which neither gold nor any training reads.
+    """
+    current = model_versions(spark, f"{root}/registry").where("is_current").first()
+    texts = reviews.select("review_id", "product_id", "customer_id", "review_date", clean_text("review_body").alias("clean_text"))
+    labelled = PipelineModel.load(current["model_path"]).transform(texts).select(
+        *texts.columns, "prediction", F.lit(current["version"]).cast("int").alias("model_version"))
+    return spark.read.parquet(write_layer(labelled, root, "labelled_reviews"))

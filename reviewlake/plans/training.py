@@ -24,7 +24,7 @@ from reviewlake.operators import evaluation, features, models, sampling
 from reviewlake.operators.joint_fit import BLOCK, fit_together
 from reviewlake.sources.layers import append_run_log, new_run_id, utc_now, write_layer
 
-_RUN_LOG_COLUMNS = "run_id string, run_name string, kind string, key string, value_num double, value_text string, logged_at timestamp"
+RUN_LOG_COLUMNS = "run_id string, run_name string, kind string, key string, value_num double, value_text string, logged_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -150,19 +150,24 @@ def save_models(named: dict[str, PipelineModel], folder: str, threads: int = 8)
         return dict(zip(named, paths))
 
 
-def variant_log_rows(spark: SparkSession, v: Variant, run_id: str, scores: dict, model_path: str | None,
-                     seed: int) -> DataFrame:
-    now = utc_now()
-    params = [(v.param_name, str(v.param_value)), ("family", v.family), ("seed", str(seed))]
+def variant_params(v: Variant) -> list[tuple[str, str]]:
+    """What a run log tells about a variant's setting."""
+    params = [(v.param_name, str(v.param_value)), ("family", v.family)]
     if v.max_iter is not None:
         params.append(("max_iter", str(v.max_iter)))
     if v.class_weight:
         params.append(("class_weight", v.class_weight))
-    rows = [(run_id, v.variant_name, "param", k, None, val, now) for k, val in params]
+    return params
+
+
+def variant_log_rows(spark: SparkSession, v: Variant, run_id: str, scores: dict, model_path: str | None,
+                     seed: int) -> DataFrame:
+    now = utc_now()
+    rows = [(run_id, v.variant_name, "param", k, None, val, now) for k, val in [*variant_params(v), ("seed", str(seed))]]
     rows += [(run_id, v.variant_name, "metric", k, float(scores[k]), None, now) for k in ("precision", "recall", "f1_score")]
     tags = {"status": "FINISHED"} | ({"model_path": model_path} if model_path else {})
     rows += [(run_id, v.variant_name, "tag", k, None, val, now) for k, val in tags.items()]
-    return spark.createDataFrame(rows, _RUN_LOG_COLUMNS)
+    return spark.createDataFrame(rows, RUN_LOG_COLUMNS)
 
 
 @dataclass
