@@ -108,6 +108,25 @@ def test_joint_fits_reach_the_optimum_of_each(spark):
     assert np.allclose(found[1], [*own.coefficients, own.intercept], atol=1e-2)
 
 
+def test_joint_fits_of_rare_and_frequent_terms_take_few_steps(spark):
+    rng = np.random.default_rng(5)
+    dense = rng.normal(size=(300, 12)) * np.geomspace(1, 1e-3, 12)
+    labels = (dense @ (1 / np.geomspace(1, 1e-3, 12)) + rng.normal(size=300) > 0).astype(int)
+    rows = spark.createDataFrame([(int(k), Vectors.sparse(12, range(12), x)) for k, x in zip(labels, dense)], ["label", "features"]).coalesce(2)
+    short, long = (joint_fit.Fit(1, "logistic", 1e-7, max_iter=n) for n in (15, 5_000))
+    few, many = joint_fit.fit_together(rows, 12, [300.0, 300.0], [short, long], 1e-12)
+
+    def objective(w):
+        return np.logaddexp(0, -np.where(labels == 1, 1, -1) * (dense @ w[:-1] + w[-1])).mean() + 0.5e-7 * w[:-1] @ w[:-1]
+
+    assert objective(few) < objective(many) + 1e-3
+
+
+def test_joint_fits_of_few_rows_use_few_tasks(spark):
+    rows = spark.range(50).repartition(40)
+    assert training.joint_fit_input(training.TrainingSet(None, rows, ["positive"], {"positive": 50})).rdd.getNumPartitions() == 1
+
+
 def test_registering_twice_keeps_the_first_model(spark, small, scratch):
     gold = tables.gold(spark, small)
     swept = training.run_sweep(spark, gold, _variants(spark, small, ["nb_alpha1", "nb_alpha2"]), scratch, max_features=300)
