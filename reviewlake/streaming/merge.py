@@ -8,9 +8,9 @@ Silver and gold are the newest row of each key in that order, now or as of any p
 * a re-delivered review replaces the earlier one, whatever order files are merged in, and an
   invalid row neither inserts nor replaces;
 * the versions of a review and their periods of validity can be read off the same table;
-* a merge writes its own file's rows and no others.  Files are recorded one by one, each after its
-  rows are written.  Only recorded files are visible, so a merge that stops halfway shows nothing, and its rerun goes
-  on at that file;
+* a merge writes its own files' rows and no others.  Files are written together, up to a number of lines,
+  and recorded once their rows are written.  Only recorded files are visible, so a merge that stops halfway shows
+  nothing of the files it was at, and its rerun goes on at the first of them;
 * what files changed is counted once for all files of a merge, from short columns of the history.
   Gold's totals are added up from those counts, so the manifest never reads gold.
 
@@ -25,7 +25,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections import Counter, defaultdict
-from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -56,8 +55,8 @@ REPAIRED = "_repaired"
 # Stands for the file name where merged files are listed, once for each merge of repaired lines.
 REPAIRS = "(repaired lines)"
 FIRST_GENERATION = "first"
-# Files whose rows are appended at the same time.
-FILES_AT_ONCE = 4
+# Lines of consecutive files that are merged by one job; a larger file has a job of its own.
+LINES_AT_ONCE = 5_000_000
 
 _FILE_KEY = ["file_name", "part"]
 _FILES = "file_name string, part string, arrived_at timestamp_ntz, merged_at timestamp, sequence bigint, lines bigint, attempt string"
@@ -181,29 +180,31 @@ def _with_gold(silver: DataFrame) -> DataFrame:
     })
 
 
-def _append_changes(lines: DataFrame, file: dict, changes: str, merged_at: dt.datetime) -> None:
-    """Appends the distinct valid rows of one part of a delivery; _rows tells how often each was delivered.
-
-    The arrival time comes with the lines: as a constant it would have Spark compile each file's plan anew.
-    """
-    rows = valid_silver_rows(type_lines(lines, ["_arrived_at"])).groupBy(*RAW_COLUMNS, "_arrived_at").agg(F.count(F.lit(1)).alias("_rows"))
+def _append_changes(lines: DataFrame, path: str, merged_at: dt.datetime) -> None:
+    """Writes the distinct valid rows of each part of the deliveries; _rows tells how often each was delivered."""
+    delivery = ["_arrived_at", "_file_name", PART, ATTEMPT]
+    typed = type_lines(lines, ["_arrived_at", F.col(FILE_NAME).alias("_file_name"), PART, ATTEMPT])
+    rows = valid_silver_rows(typed).groupBy(*RAW_COLUMNS, *delivery).agg(F.count(F.lit(1)).alias("_rows"))
     # Fractions leave room for lines that are repaired later.
-    place = F.row_number().over(Window.partitionBy("review_id").orderBy(*WITHIN_FILE)).cast("double")
+    place = F.row_number().over(Window.partitionBy("review_id", "_file_name", PART).orderBy(*WITHIN_FILE)).cast("double")
     tagged = rows.withColumns({
-        "ingestion_timestamp": F.lit(merged_at).cast("timestamp"), "source_file": F.lit(file["file_name"]),
-        "_file_name": F.lit(file["file_name"]),
-        PART: F.lit(file["part"]), "_place": place, ATTEMPT: F.lit(file["attempt"]), REPAIRED: F.lit(False),
+        "ingestion_timestamp": F.lit(merged_at).cast("timestamp"), "source_file": F.col("_file_name"), "_place": place,
+        REPAIRED: F.lit(False),
     })
-    # A folder of its own lets several files be written at the same time.
-    _with_gold(tagged).write.parquet(f"{changes}/batch={file['attempt']}")
+    _with_gold(tagged).write.parquet(path)
+
+
+def _described(spark: SparkSession, files: list[dict]) -> DataFrame:
+    """One row for each merged part: file_name, part, arrived_at, sequence, lines, attempt."""
+    names = ("file_name", "part", "arrived_at", "sequence", "lines", "attempt")
+    table = pa.table({"arrived_at": pa.array([f["arrived_at"] for f in files], pa.string())} | {k: [f[k] for f in files] for k in names if k != "arrived_at"})
+    return spark.createDataFrame(table).select(*names).withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
 
 
-def _record(spark: SparkSession, file: dict, root: str, merged_at: dt.datetime, sequence: int) -> None:
-    """Publishes the rows of a merged part."""
-    values = {k: file[k] for k in ("file_name", "part", "arrived_at", "lines", "attempt")} | {"sequence": sequence}
-    row = spark.createDataFrame(pa.table({k: [v] for k, v in values.items()}))
-    times = {"arrived_at": F.col("arrived_at").cast("timestamp_ntz"), "merged_at": F.lit(merged_at).cast("timestamp")}
-    row.withColumns(times).coalesce(1).write.mode("append").parquet(f"{root}/merged_files")
+def _record(spark: SparkSession, files: list[dict], root: str, merged_at: dt.datetime) -> None:
+    """Publishes the rows of merged parts, all at once."""
+    rows = _described(spark, files).withColumn("merged_at", F.lit(merged_at).cast("timestamp"))
+    rows.coalesce(1).write.mode("append").parquet(f"{root}/merged_files")
 
 
 def _count_changes(spark: SparkSession, root: str) -> None:
@@ -250,22 +251,23 @@ def _count_changes(spark: SparkSession, root: str) -> None:
     spark.createDataFrame(counts, _COUNTS).coalesce(1).write.mode("append").parquet(f"{root}/merge_counts")
 
 
-def _folder(name: Column, part: Column) -> Column:
-    return F.concat(F.lit("x"), F.hex(F.xxhash64(name, part)))
+def _groups(files: list[dict]) -> list[list[dict]]:
+    """Consecutive files that are merged together."""
+    groups, lines = [], LINES_AT_ONCE
+    for f in files:
+        if lines + f["lines"] > LINES_AT_ONCE:
+            groups.append([])
+            lines = 0
+        groups[-1].append(f)
+        lines += f["lines"]
+    return groups
 
 
-def _with_arrivals(lines: DataFrame, pending: DataFrame) -> DataFrame:
-    """The lines of pending files with the arrival time of each."""
-    arrivals = pending.select(FILE_NAME, PART, F.col("arrived_at").cast("timestamp_ntz").alias("_arrived_at"))
-    return lines.join(arrivals, [FILE_NAME, PART])
-
-
-def _sorted_by_file(lines: DataFrame, pending: DataFrame) -> DataFrame:
-    """The pending lines written out with a folder for each file, so that a merge reads only its own."""
+def _sorted_by_group(lines: DataFrame) -> DataFrame:
+    """The lines written out with a folder for each group, so that a merge reads only its own."""
     path = new_work_dir(lines.sparkSession, "pending-lines")
-    placed = _with_arrivals(lines, pending).withColumn("_folder", _folder(F.col(FILE_NAME), F.col(PART)))
-    placed.write.partitionBy("_folder").parquet(path)
-    return lines.sparkSession.read.schema(placed.schema).parquet(path)
+    lines.write.partitionBy("_group").parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
 
 
 def merge_files(spark: SparkSession, lines: DataFrame, landing: DataFrame, root: str,
@@ -273,7 +275,7 @@ def merge_files(spark: SparkSession, lines: DataFrame, landing: DataFrame, root:
     """Merges the delivered lines of one or more files into silver and gold under root.
 
     ``lines`` are delivered lines (text fields plus file_name); ``landing`` gives each file's
-    arrived_at.  Files are merged one by one in order of arrival, then name, and those already
+    arrived_at.  Files are merged in order of arrival, then name, and those already
     recorded are skipped.  Returns the counts of this call's files (file_name, arrived_at,
     merged_at, inserted, replaced, rejected, ...), which the merge keeps.  Lines of a delivery that
     lands in several parts name theirs in ``_part``; each part is merged by itself.  A file without
@@ -293,20 +295,20 @@ def merge_files(spark: SparkSession, lines: DataFrame, landing: DataFrame, root:
     if arrival_required and (absent := [f["file_name"] for f in files if f["arrived_at"] is None]):
         raise ValueError(f"no arrival time for {absent[:5]}")
     merges = done.agg(F.max("sequence")).first()[0] or 0
-    lines = _sorted_by_file(lines, pending) if len(files) > 1 else _with_arrivals(lines, pending)
+    groups = _groups(files)
+    for i, f in enumerate(files):
+        f |= {"sequence": merges + i + 1, "attempt": uuid.uuid4().hex}
+    if files:
+        group_of = pa.table({ATTEMPT: [f["attempt"] for f in files], "_group": [k for k, group in enumerate(groups) for _ in group]})
+        named = _described(spark, files).select(
+            F.col("file_name").alias(FILE_NAME), F.col("part").alias(PART), F.col("arrived_at").alias("_arrived_at"), F.col("attempt").alias(ATTEMPT))
+        # One short row per file.
+        lines = lines.join(F.broadcast(named.join(spark.createDataFrame(group_of), ATTEMPT)), [FILE_NAME, PART])
+        lines = _sorted_by_group(lines) if len(groups) > 1 else lines
     changes = _changes_path(spark, root)
-
-    def append(f: dict) -> None:
-        f["attempt"] = uuid.uuid4().hex
-        own = lines.where((F.col(FILE_NAME) == f["file_name"]) & (F.col(PART) == f["part"]))
-        if len(files) > 1:
-            own = own.where(F.col("_folder") == _folder(F.lit(f["file_name"]), F.lit(f["part"])))
-        _append_changes(own, f, changes, merged_at)
-
-    # Rows of later files may be appended meanwhile; files are recorded, and so become visible, in order.
-    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
-        for i, (f, _) in enumerate(zip(files, pool.map(append, files))):
-            _record(spark, f, root, merged_at, merges + i + 1)
+    for k, group in enumerate(groups):
+        _append_changes(lines.where(F.col("_group") == k), f"{changes}/batch={uuid.uuid4().hex}", merged_at)
+        _record(spark, group, root, merged_at)
     _count_changes(spark, root)
     return merged_files(spark, root).where(F.col("merged_at") == F.lit(merged_at).cast("timestamp"))
 
@@ -352,8 +354,8 @@ def merge_repaired_lines(spark: SparkSession, lines: DataFrame, landing: DataFra
     added = spark.read.schema(tagged.schema).parquet(path).agg(F.sum("_rows")).first()[0] or 0
     if added:
         sequence = (_recorded(spark, root).agg(F.max("sequence")).first()[0] or 0) + 1
-        merge = {"file_name": REPAIRS, "part": attempt, "arrived_at": None, "lines": added, "attempt": attempt}
-        _record(spark, merge, root, merged_at, sequence)
+        merge = {"file_name": REPAIRS, "part": attempt, "arrived_at": None, "sequence": sequence, "lines": added, "attempt": attempt}
+        _record(spark, [merge], root, merged_at)
         _count_changes(spark, root)
     return added
 

@@ -179,6 +179,22 @@ def test_stopped_merge_shows_nothing_and_resumes_at_its_file(spark, scratch, mon
     assert [(r["file_name"], r["inserted"], r["replaced"], r["rejected"]) for r in rerun] == [("f2", 1, 1, 0)]
 
 
+def test_many_files_are_merged_by_one_job_with_the_rows_of_many(spark, scratch, monkeypatch):
+    names = ["f1", "f2", "f3", "f4"]
+    lines = lines_frame(spark, [line(review_id=f"R{k}", total_votes=str(i), file_name=n) for i, n in enumerate(names) for k in range(i, 5)])
+    found = []
+    for at_once, jobs in ((merge.LINES_AT_ONCE, 1), (7, 3)):  # files of 5, 4, 3 and 2 lines
+        monkeypatch.setattr(merge, "LINES_AT_ONCE", at_once)
+        root = f"{scratch}/lake-{at_once}"
+        counts = merge.merge_files(spark, lines, _landing_table(spark, names), root).select("file_name", "inserted", "replaced", "rejected")
+        assert len(os.listdir(f"{root}/changes/{merge.FIRST_GENERATION}")) == jobs
+        silver = merge.current_silver(spark, root).select("review_id", "total_votes", "source_file")
+        found.append((as_sorted(counts.collect()), as_sorted(silver.collect())))
+    assert found[0] == found[1]
+    assert found[0] == ([("f1", 5, 0, 0), ("f2", 0, 4, 0), ("f3", 0, 3, 0), ("f4", 0, 2, 0)],
+                        [("R0", 0, "f1"), ("R1", 1, "f2"), ("R2", 2, "f3"), ("R3", 3, "f4"), ("R4", 3, "f4")])
+
+
 def test_manifest_from_changes_equals_gold_and_compaction_changes_nothing(spark, scratch):
     landing, root = _landing_table(spark, ["f1", "f2", "f3"]), f"{scratch}/lake"
     deliveries = {
