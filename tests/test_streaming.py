@@ -126,6 +126,21 @@ def test_stream_bronze_takes_each_file_once(spark, scratch):
     assert per_file == {"reviews_0.tsv": 2, "reviews_1.tsv": 2, "reviews_2.tsv": 2}
 
 
+def test_stream_bronze_takes_waiting_files_together(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/bronze"
+    os.makedirs(landing)
+    for i in range(4):
+        _write(landing, f"reviews_{i}.tsv", [_row(f"R{i}", "2015-01-01")])
+    query = files.start_bronze_stream(spark, landing, out, f"{scratch}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    bronze = spark.read.parquet(out)
+    assert sorted(r["file_name"] for r in bronze.collect()) == [f"reviews_{i}.tsv" for i in range(4)]
+    assert bronze.select("ingestion_timestamp").distinct().count() == 1
+
+
 def test_gold_stream_keeps_every_part_and_learns_of_new_arrivals(spark, scratch):
     landing, root, checkpoint = f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/checkpoint"
     arrived = []
