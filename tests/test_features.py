@@ -1,5 +1,6 @@
 from collections import Counter
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -90,3 +91,15 @@ def test_stratified_split_counts(spark, small):
 
 def as_set(df):
     return {tuple(r) for r in df.collect()}
+
+
+def test_vocabulary_reaches_the_featuriser_in_one_piece(spark, monkeypatch):
+    def call_per_term(*_):
+        raise AssertionError("a call per term")
+
+    monkeypatch.setattr(CountVectorizerModel, "_new_java_array", call_per_term)
+    terms = ["bad", "good", "not good", "\u00fcber"]
+    made = features.featurizer(terms, [1.0, 2.0, 3.0, 4.0])
+    assert made.stages[1].vocabulary == terms
+    row = made.transform(spark.createDataFrame([("not good, \u00dcber good",)], "clean_text string")).first()
+    assert row["_tf"].toArray().tolist() == [0.0, 2.0, 1.0, 1.0]
