@@ -20,17 +20,15 @@ def ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.ngram_rows(tables.gold(spark, tables_dir))
 
 
-def _gold_terms(spark: SparkSession, tables_dir: str):
-    """Gold rows and their document-term counts, persisted for reuse, and the row count."""
-    gold = tables.gold(spark, tables_dir).select("review_id", "clean_text", "sentiment_label")
-    gold = gold.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = features.document_term_counts(gold).persist(StorageLevel.MEMORY_AND_DISK)
-    return gold, counts, gold.count()
+def _gold_vocabulary(spark: SparkSession, tables_dir: str, max_features: int) -> tuple[DataFrame, DataFrame]:
+    """Gold rows, persisted for reuse, and their vocabulary."""
+    gold = tables.gold(spark, tables_dir).select("review_id", "clean_text").persist(StorageLevel.MEMORY_AND_DISK)
+    return gold, features.fit_vocabulary(gold, max_features)
 
 
 def vocabulary(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """The most frequent unigram and bigram terms of all gold rows."""
-    totals = features.term_totals(tables.gold(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = features.term_statistics(tables.gold(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = features.top_terms(totals, max_features).select("term", "total_count")
     return tables.materialize(spark, vocab, "vocabulary", [totals])
 
@@ -42,25 +40,22 @@ def approx_vocabulary(spark: SparkSession, tables_dir: str, max_features: int =
 
 def term_counts(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """(review_id, term, count) for vocabulary terms."""
-    gold, counts, n = _gold_terms(spark, tables_dir)
-    vocab = features.vocabulary_from_counts(counts, n, max_features).select("term")
-    out = counts.join(F.broadcast(vocab), on="term", how="inner").select(
+    gold, vocab = _gold_vocabulary(spark, tables_dir, max_features)
+    out = features.document_term_counts(gold).join(F.broadcast(vocab.select("term")), on="term", how="inner").select(
         "review_id", "term", F.col("count").cast("bigint"))
-    return tables.materialize(spark, out, "term-counts", [counts, gold])
+    return tables.materialize(spark, out, "term-counts", [gold])
 
 
 def idf_weights(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """(term, document_count, idf) of the vocabulary over all gold rows."""
-    gold, counts, n = _gold_terms(spark, tables_dir)
-    out = features.vocabulary_from_counts(counts, n, max_features).select("term", "document_count", "idf")
-    return tables.materialize(spark, out, "idf", [counts, gold])
+    gold, vocab = _gold_vocabulary(spark, tables_dir, max_features)
+    return tables.materialize(spark, vocab.select("term", "document_count", "idf"), "idf", [gold])
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """(review_id, term, weight): unit-length TF-IDF weights of every gold row."""
-    gold, counts, n = _gold_terms(spark, tables_dir)
-    vocab = features.vocabulary_from_counts(counts, n, max_features)
-    return tables.materialize(spark, features.tfidf_from_counts(counts, vocab), "tfidf", [counts, gold])
+    gold, vocab = _gold_vocabulary(spark, tables_dir, max_features)
+    return tables.materialize(spark, features.tfidf_long(gold, vocab), "tfidf", [gold])
 
 
 def sampled_reviews(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,

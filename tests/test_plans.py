@@ -42,3 +42,13 @@ def test_terms_are_counted_without_a_shuffle(spark):
     assert "Exchange" not in _plan(counts)
     assert sorted(map(tuple, counts.collect())) == [
         (1, "book", 2), (1, "book good", 1), (1, "good", 2), (1, "good book", 2), (4, "fine", 1)]
+
+
+def test_terms_are_weighed_without_a_shuffle(spark):
+    texts = spark.createDataFrame([("a", "x", "good book good"), ("b", "y", ""), (None, "y", "fine")], "review_id string, label string, clean_text string")
+    vocab = features.fit_vocabulary(texts, 10)
+    weights = features.tfidf_long(texts, vocab, ["review_id", "label"])
+    assert "Exchange" not in _plan(weights)
+    assert sorted((r["review_id"] or "", r["label"], r["term"]) for r in weights.collect()) == [
+        ("", "y", "fine"), ("a", "x", "book"), ("a", "x", "book good"), ("a", "x", "good"), ("a", "x", "good book")]
+    assert {r["term"]: (r["total_count"], r["document_count"]) for r in vocab.collect()}["good"] == (2, 1)
