@@ -52,6 +52,16 @@ def test_naive_bayes_vector_model_matches_closed_form(spark, small):
     assert all(abs(shifted[i] - math.log(counts[x] / n)) < 1e-12 for i, x in enumerate(labels))
 
 
+def test_weights_with_their_label_are_not_joined_with_the_rows(spark):
+    rows = spark.createDataFrame([("a", "positive", "good book"), ("b", "negative", "bad book")], "review_id string, sentiment_label string, clean_text string")
+    vocab = features.fit_vocabulary(rows, 10)
+    plain, labelled = (
+        models.naive_bayes_table(features.tfidf_long(rows, vocab, keep), rows, vocab, [1.0])
+        for keep in (["review_id"], ["review_id", "sentiment_label"]))
+    as_rows = lambda table: sorted((r["sentiment_label"], r["term"], round(r["log_likelihood"], 12)) for r in table.collect())
+    assert as_rows(labelled) == as_rows(plain)
+
+
 def test_saved_model_predicts_the_same(spark, small, scratch):
     gold = tables.gold(spark, small).select("review_id", "clean_text", "sentiment_label")
     variants = _variants(spark, small, ["logreg_c1", "nb_alpha1"])
