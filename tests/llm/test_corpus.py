@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -282,3 +283,13 @@ def test_language_model_counts_equal_plain_counts(documents):
         assert (rows[i]["held_out"], rows[i]["n_tokens"], rows[i]["n_known"], rows[i]["train_tokens"]) == (
             held_out[i], len(found), sum(counts[t] > 0 for t in found), total)
         assert rows[i]["base_score"] == pytest.approx(base)
+
+
+def test_language_model_splits_texts_like_plain_python():
+    texts = [None, "", " \t\n", "A b A", "Éa\x0bÉA ", "x", "y", "\x00 \x1f\xa0 Q", "Straße"]
+    tokens, sizes = language_model._tokens(pa.array(["left out", *texts]).slice(1))
+    expected = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    assert sizes.tolist() == [len(words) for words in expected]
+    assert tokens.to_pylist() == [word for words in expected for word in words]
+    assert language_model._endings(tokens.dictionary).tolist() == [
+        zlib.crc32(word[-2:]) % (language_model.ENDINGS - 1) + 1 for word in tokens.dictionary.to_pylist()]
