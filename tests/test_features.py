@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -103,3 +104,12 @@ def test_vocabulary_reaches_the_featuriser_in_one_piece(spark, monkeypatch):
     assert made.stages[1].vocabulary == terms
     row = made.transform(spark.createDataFrame([("not good, \u00dcber good",)], "clean_text string")).first()
     assert row["_tf"].toArray().tolist() == [0.0, 2.0, 1.0, 1.0]
+
+
+def test_term_statistics_equal_plain_counts(spark):
+    texts = [None, "", "a b", "good good good bad", "good bad", "bad good good bad good", "Über good"]
+    kept = [re.findall(r"\w{2,}", (t or "").lower()) for t in texts]
+    terms = [words + [f"{a} {b}" for a, b in zip(words, words[1:])] for words in kept]
+    total, rows = Counter(t for found in terms for t in found), Counter(t for found in terms for t in set(found))
+    stats = features.term_statistics(spark.createDataFrame([(t,) for t in texts], "clean_text string").coalesce(1))
+    assert {r[0]: (r[1], r[2]) for r in stats.collect()} == {t: (total[t], rows[t]) for t in total}

@@ -52,3 +52,8 @@ def test_terms_are_weighed_without_a_shuffle(spark):
     assert sorted((r["review_id"] or "", r["label"], r["term"]) for r in weights.collect()) == [
         ("", "y", "fine"), ("a", "x", "book"), ("a", "x", "book good"), ("a", "x", "good"), ("a", "x", "good book")]
     assert {r["term"]: (r["total_count"], r["document_count"]) for r in vocab.collect()}["good"] == (2, 1)
+
+
+def test_bigrams_are_not_spelled_out_for_each_occurrence(spark):
+    stats = features.term_statistics(spark.createDataFrame([("good bad",)], "clean_text string"))
+    assert "zip_with" not in _plan(stats)
