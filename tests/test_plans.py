@@ -57,3 +57,11 @@ def test_terms_are_weighed_without_a_shuffle(spark):
 def test_bigrams_are_not_spelled_out_for_each_occurrence(spark):
     stats = features.term_statistics(spark.createDataFrame([("good bad",)], "clean_text string"))
     assert "zip_with" not in _plan(stats)
+
+
+def test_terms_of_a_row_are_not_sorted_to_be_counted(spark):
+    texts = spark.createDataFrame([(None, "good bad good"), (2, "bad")], "review_id int, clean_text string")
+    counts = features.document_term_counts(texts)
+    assert "array_sort" not in _plan(counts)
+    assert {tuple(r) for r in counts.collect()} == {
+        (None, "good", 2), (None, "bad", 1), (None, "good bad", 1), (None, "bad good", 1), (2, "bad", 1)}
