@@ -98,6 +98,24 @@ def test_stream_daily_counts_watermark(spark, scratch):
     assert late == {"reviews_0.tsv": (2, 0, 0), "reviews_1.tsv": (3, 1, 1), "reviews_2.tsv": (1, 0, 0), "reviews_3.tsv": (2, 1, 0)}
 
 
+def test_daily_counts_keep_their_state_in_few_partitions(spark, scratch):
+    landing, key = f"{scratch}/landing", "spark.sql.shuffle.partitions"
+    os.makedirs(landing)
+    _write(landing, "reviews_0.tsv", [_row("R1", "2015-03-01")])
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "40")
+    try:
+        query = files.start_daily_counts(spark, landing, f"{scratch}/counts", f"{scratch}/checkpoint")
+        try:
+            assert spark.conf.get(key) == "40"
+            query.processAllAvailable()
+            assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] <= files.FEW_PARTITIONS
+        finally:
+            query.stop()
+    finally:
+        spark.conf.set(key, usual)
+
+
 def test_stream_bronze_takes_each_file_once(spark, scratch):
     landing = f"{scratch}/landing"
     os.makedirs(landing)
