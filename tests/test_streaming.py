@@ -186,6 +186,24 @@ def test_gold_stream_keeps_every_part_and_learns_of_new_arrivals(spark, scratch)
     assert totals == [2, 4, 4]
 
 
+def test_gold_stream_merges_waiting_files_together_in_order_of_arrival(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/lake"
+    os.makedirs(landing)
+    names = [f"f{i}.tsv" for i in range(3)]
+    for i, name in reversed(list(enumerate(names))):  # the newest delivery lands first
+        _write(landing, name, [_row("R1", f"2015-01-0{i + 1}"), _row(f"S{i}", "2015-01-01")])
+    query = files.start_gold_stream(spark, landing, lambda: _landing_table(spark, names), root, f"{scratch}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    gold = {r["review_id"]: str(r["review_date"]) for r in merge.current_gold(spark, root).collect()}
+    assert gold == {"R1": "2015-01-03", "S0": "2015-01-01", "S1": "2015-01-01", "S2": "2015-01-01"}
+    counts = {r["file_name"]: (r["inserted"], r["replaced"]) for r in merge.merged_files(spark, root).collect()}
+    assert counts == {"f0.tsv": (2, 0), "f1.tsv": (1, 1), "f2.tsv": (1, 1)}
+    assert [r["total_rows"] for r in spark.read.parquet(f"{root}/gold_manifests").collect()] == [4]
+
+
 def test_sixteenth_field_is_no_file_name(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/bronze"
     os.makedirs(landing)
