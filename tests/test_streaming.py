@@ -98,6 +98,24 @@ def test_stream_daily_counts_watermark(spark, scratch):
     assert late == {"reviews_0.tsv": (2, 0, 0), "reviews_1.tsv": (3, 1, 1), "reviews_2.tsv": (1, 0, 0), "reviews_3.tsv": (2, 1, 0)}
 
 
+def test_daily_counts_drop_late_rows_of_files_that_wait_together(spark, scratch):
+    landing, table = f"{scratch}/landing", f"{scratch}/counts"
+    os.makedirs(landing)
+    for i, rows in enumerate([
+        [_row("R1", "2015-03-01")],
+        [_row("R2", "2015-06-01")],
+        [_row("R3", "2015-03-02"), _row("R4", "2015-05-02")],  # 03-02 is late after the second file
+    ]):
+        _write(landing, f"reviews_{i}.tsv", rows)
+        os.utime(f"{landing}/reviews_{i}.tsv", (1_700_000_000 + i,) * 2)
+    query = files.start_daily_counts(spark, landing, table, f"{scratch}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {str(r[0]): r[2] for r in files.daily_counts(spark, table).collect()} == {"2015-03-01": 1, "2015-06-01": 1, "2015-05-02": 1}
+
+
 def test_daily_counts_keep_their_state_in_few_partitions(spark, scratch):
     landing, key = f"{scratch}/landing", "spark.sql.shuffle.partitions"
     os.makedirs(landing)
